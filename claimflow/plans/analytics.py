@@ -166,3 +166,83 @@ def silver_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows")
     )
     return grouped.where(F.col("row_count") > 1)
+
+
+# Reference SQL (DuckDB) for the reports above.
+TRANSACTION_TOTALS_SQL = """
+SELECT TRANSACTION_TYPE, TRANSACTION_DIRECTION, count(*) AS row_count, count(CONFORMED_VALUE) AS value_rows,
+  CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS value_sum
+FROM silver_transactions GROUP BY ALL
+"""
+
+MONTHLY_LOSS_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', BUSINESS_DATE) AS DATE) AS month, count(*) AS row_count,
+  CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS value_sum
+FROM silver_transactions GROUP BY ALL
+"""
+
+TRANSACTION_TOTALS_ROLLUP_SQL = """
+SELECT CAST(CASE grouping(TRANSACTION_TYPE, TRANSACTION_DIRECTION) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER)
+    AS level,
+  TRANSACTION_TYPE, TRANSACTION_DIRECTION, count(*) AS row_count,
+  CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS value_sum
+FROM silver_transactions GROUP BY ROLLUP (TRANSACTION_TYPE, TRANSACTION_DIRECTION)
+"""
+
+TOP_CONTRACTS_BY_VALUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY value_sum DESC, CONTRACT_SOURCE_SYSTEM_ID) AS INTEGER) AS rank, *
+FROM (SELECT CONTRACT_SOURCE_SYSTEM_ID, CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS value_sum,
+        count(*) AS row_count
+      FROM silver_transactions
+      WHERE CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL AND CONFORMED_VALUE IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 100
+"""
+
+LARGEST_CLAIMS_PER_CONTRACT_SQL = """
+SELECT CONTRACT_SOURCE_SYSTEM_ID, rank, SOURCE_SYSTEM_ID, CONFORMED_VALUE, BUSINESS_DATE FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM_ID ORDER BY CONFORMED_VALUE DESC) AS INTEGER)
+    AS rank
+  FROM silver_transactions WHERE CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL AND CONFORMED_VALUE IS NOT NULL)
+WHERE rank <= 3
+"""
+
+CONTRACT_RUNNING_TOTALS_SQL = """
+SELECT CONTRACT_SOURCE_SYSTEM_ID, BUSINESS_DATE, day_value,
+  CAST(sum(day_value) OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM_ID ORDER BY BUSINESS_DATE) AS DECIMAL(26,5))
+    AS running_value
+FROM (SELECT CONTRACT_SOURCE_SYSTEM_ID, BUSINESS_DATE, CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS day_value
+      FROM silver_transactions WHERE CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL AND BUSINESS_DATE IS NOT NULL
+        AND CONFORMED_VALUE IS NOT NULL GROUP BY ALL)
+"""
+
+DAYS_BETWEEN_LOSSES_SQL = """
+SELECT CONTRACT_SOURCE_SYSTEM_ID, BUSINESS_DATE,
+  CAST(BUSINESS_DATE - lag(BUSINESS_DATE) OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM_ID ORDER BY BUSINESS_DATE)
+       AS INTEGER) AS gap_days,
+  rows_on_date
+FROM (SELECT CONTRACT_SOURCE_SYSTEM_ID, BUSINESS_DATE, count(*) AS rows_on_date FROM silver_transactions
+      WHERE CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL AND BUSINESS_DATE IS NOT NULL GROUP BY ALL)
+"""
+
+REPORTING_LAG_STATS_SQL = """
+SELECT TRANSACTION_TYPE, count(*) AS row_count, CAST(min(lag) AS INTEGER) AS min_lag_days,
+  CAST(max(lag) AS INTEGER) AS max_lag_days, avg(lag) AS mean_lag_days,
+  count(*) FILTER (WHERE lag < 0) AS negative_lag_rows
+FROM (SELECT TRANSACTION_TYPE, CAST(timezone('UTC', CREATION_DATE) AS DATE) - BUSINESS_DATE AS lag
+      FROM silver_transactions WHERE CREATION_DATE IS NOT NULL AND BUSINESS_DATE IS NOT NULL)
+GROUP BY ALL
+"""
+
+NSE_COVERAGE_BY_LOAD_MONTH_SQL = """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', SYSTEM_TIMESTAMP) AS DATE)) AS DATE) AS load_month,
+  count(*) AS row_count, count(NSE_ID) AS with_nse, count(NSE_ID) / count(*) AS coverage
+FROM silver_transactions GROUP BY ALL
+"""
+
+SILVER_KEY_DUPLICATES_SQL = """
+SELECT SOURCE_SYSTEM_ID, CONTRACT_SOURCE_SYSTEM_ID, count(*) AS row_count,
+  count(DISTINCT (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID, TRANSACTION_TYPE,
+                  TRANSACTION_DIRECTION, CONFORMED_VALUE, BUSINESS_DATE, CREATION_DATE, SYSTEM_TIMESTAMP, NSE_ID))
+    AS distinct_rows
+FROM silver_transactions WHERE SOURCE_SYSTEM_ID IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""

@@ -246,3 +246,53 @@ def digest_ingest_from_lookups(spark: SparkSession, tables_dir: str, as_of=DEFAU
         landed.claim_rows(spark, tables_dir), landed.lookup_attempts(spark, tables_dir), table, as_of
     )
     return tables.read_table(spark, table, schemas.DIGEST_DDL)
+
+
+# Reference SQL (DuckDB) for the digest reports that need no MD4.
+DISTINCT_CLAIM_IDS_SQL = """
+SELECT CLAIM_ID, count(*) AS line_count FROM claim_rows WHERE CLAIM_ID IS NOT NULL GROUP BY CLAIM_ID
+"""
+
+PENDING_DIGEST_IDS_SQL = """
+SELECT CLAIM_ID, min(received_at) AS first_received FROM claim_rows c
+WHERE CLAIM_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM digest_store d WHERE d.claim_id = c.CLAIM_ID)
+GROUP BY CLAIM_ID
+"""
+
+ORPHAN_DIGESTS_SQL = """
+SELECT claim_id, digest, stored_timestamp FROM digest_store d
+WHERE NOT EXISTS (SELECT 1 FROM claim_rows c WHERE c.CLAIM_ID = d.claim_id)
+"""
+
+DIGEST_REQUIRED_CHECK_SQL = """
+SELECT column_name, null_count, null_count = 0 AS passed FROM (
+  SELECT 1 AS pos, 'claim_id' AS column_name, count(*) FILTER (WHERE claim_id IS NULL) AS null_count FROM digest_store
+  UNION ALL SELECT 2, 'digest', count(*) FILTER (WHERE digest IS NULL) FROM digest_store
+  UNION ALL SELECT 3, 'stored_timestamp', count(*) FILTER (WHERE stored_timestamp IS NULL) FROM digest_store
+  UNION ALL SELECT 4, 'processed_date', count(*) FILTER (WHERE processed_date IS NULL) FROM digest_store)
+"""
+
+# A response succeeds with status 200 and a body that is one JSON object with a non-null Digest.
+SUCCESSFUL_ATTEMPTS_SQL = """
+SELECT *, json_extract_string(body, '$.Digest') AS j_digest, json_extract_string(body, '$.DigestEnc') AS j_enc,
+  json_extract_string(body, '$.Type') AS j_type, json_extract_string(body, '$.Key') AS j_key
+FROM lookup_attempts
+WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_extract_string(body, '$.Digest') IS NOT NULL
+"""
+
+LOOKUP_DIGESTS_SQL = f"""
+SELECT DISTINCT ON (claim_id) claim_id, j_digest AS digest, j_enc AS digest_enc, j_type AS type, j_key AS key,
+  requested_at + elapsed_ms * INTERVAL 1 MILLISECOND AS stored_timestamp
+FROM ({SUCCESSFUL_ATTEMPTS_SQL}) WHERE claim_id IS NOT NULL
+ORDER BY claim_id, attempt, request_id
+"""
+
+DIGEST_INGEST_FROM_LOOKUPS_SQL = f"""
+SELECT * FROM digest_store
+UNION ALL
+SELECT l.*, TIMESTAMPTZ '2024-03-15 12:00:00+00' AS processed_date
+FROM ({LOOKUP_DIGESTS_SQL}) l
+WHERE l.claim_id IN (SELECT CLAIM_ID FROM claim_rows)
+  AND l.claim_id NOT IN (SELECT claim_id FROM digest_store)
+"""

@@ -109,3 +109,9 @@ def silver_gold_reconcile(spark: SparkSession, tables_dir: str, run_date=DEFAULT
     silver = landed.silver_transactions(spark, tables_dir)
     publish(silver, target, run_date)
     return reconcile(silver, read_gold(spark, target))
+
+
+# Reference SQL (DuckDB): the published table for the default run date.
+GOLD_PUBLISH_SQL = """
+SELECT *, 2024 AS year, 3 AS month, 15 AS day FROM silver_transactions
+"""

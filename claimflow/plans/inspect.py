@@ -38,3 +38,10 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Up to twenty rows of the stored transaction table."""
     return preview(landed.silver_transactions(spark, tables_dir), n)
+
+
+# Reference SQL (DuckDB).
+INSPECT_TABLE_COUNT_SQL = """
+SELECT 'digest_store' AS table_name, count(*) AS row_count FROM digest_store
+UNION ALL SELECT 'silver_transactions', count(*) FROM silver_transactions
+"""

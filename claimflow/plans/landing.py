@@ -334,3 +334,142 @@ def approx_top_contracts(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     return counts.orderBy(F.col("approx_lines").desc(), "CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID").limit(k).select(
         "CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID", "approx_lines"
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+_C = f"c AS ({landed.TYPED_CLAIMS_SQL})"
+_K = f"k AS ({landed.TYPED_CONTRACTS_SQL})"
+
+SOURCE_SYSTEM_VARIANTS_SQL = """
+SELECT column_name, raw_value, upper(trim(raw_value)) AS normalized, count(*) AS line_count FROM (
+  SELECT 'claim_rows.SOURCE_SYSTEM' AS column_name, SOURCE_SYSTEM AS raw_value FROM claim_rows
+  UNION ALL SELECT 'claim_rows.CONTRACT_SOURCE_SYSTEM', CONTRACT_SOURCE_SYSTEM FROM claim_rows
+  UNION ALL SELECT 'contract_rows.SOURCE_SYSTEM', SOURCE_SYSTEM FROM contract_rows)
+GROUP BY ALL
+"""
+
+UNMATCHED_CLAIMS_SQL = f"""
+WITH {_C}, {_K}
+SELECT file_name, line_no, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID,
+  CASE WHEN CONTRACT_ID IS NULL THEN 'no_contract_id'
+       WHEN CONTRACT_SOURCE_SYSTEM IS NULL THEN 'no_contract_system'
+       WHEN EXISTS (SELECT 1 FROM k WHERE k.CONTRACT_ID = c.CONTRACT_ID AND k.SOURCE_SYSTEM <> c.CONTRACT_SOURCE_SYSTEM)
+         THEN 'other_system'
+       ELSE 'unknown_contract' END AS reason
+FROM c
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.SOURCE_SYSTEM = c.CONTRACT_SOURCE_SYSTEM AND k.CONTRACT_ID = c.CONTRACT_ID)
+"""
+
+CONTRACT_FANOUT_SQL = f"""
+WITH {_C}, {_K},
+kk AS (SELECT SOURCE_SYSTEM, CONTRACT_ID, count(*) AS contract_lines FROM k
+       WHERE SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL GROUP BY ALL HAVING count(*) > 1),
+cc AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, count(*) AS claim_lines FROM c GROUP BY ALL)
+SELECT kk.SOURCE_SYSTEM, kk.CONTRACT_ID, contract_lines, claim_lines,
+  claim_lines * (contract_lines - 1) AS extra_rows
+FROM kk JOIN cc ON kk.SOURCE_SYSTEM = cc.CONTRACT_SOURCE_SYSTEM AND kk.CONTRACT_ID = cc.CONTRACT_ID
+"""
+
+DUPLICATE_CONTRACT_KEYS_SQL = r"""
+WITH k AS (SELECT *, CASE WHEN regexp_matches(CONTRACT_ID, '^ *[+-]?[0-9]+ *$')
+                          THEN try_cast(trim(CONTRACT_ID) AS BIGINT) END AS typed_id FROM contract_rows)
+SELECT SOURCE_SYSTEM, typed_id AS CONTRACT_ID, count(*) AS line_count,
+  count(DISTINCT (CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE)) AS version_count,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM k WHERE SOURCE_SYSTEM IS NOT NULL AND typed_id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_CLAIM_LINES_SQL = """
+SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT,
+  CREATION_DATE, count(*) AS line_count, count(DISTINCT file_name) AS file_count
+FROM claim_rows GROUP BY ALL HAVING count(*) > 1
+"""
+
+CLAIM_VERSIONS_SQL = """
+SELECT CLAIM_ID,
+  count(DISTINCT (SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS,
+                  AMOUNT, CREATION_DATE)) AS version_count,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM claim_rows WHERE CLAIM_ID IS NOT NULL GROUP BY CLAIM_ID HAVING version_count > 1
+"""
+
+LATEST_CLAIMS_SQL = f"""
+WITH {_C}
+SELECT DISTINCT ON (CLAIM_ID) file_name, line_no, SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID,
+  CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, CREATION_DATE, received_at
+FROM c WHERE CLAIM_ID IS NOT NULL
+ORDER BY CLAIM_ID, received_at DESC, file_name DESC, line_no DESC
+"""
+
+CLAIMS_OUTSIDE_COVER_SQL = f"""
+WITH {_C}, {_K}
+SELECT c.file_name, c.line_no, c.CLAIM_ID, k.CONTRACT_ID, c.DATE_OF_LOSS, k.INSURED_PERIOD_FROM, k.INSURED_PERIOD_TO
+FROM c JOIN k ON c.CONTRACT_SOURCE_SYSTEM = k.SOURCE_SYSTEM AND c.CONTRACT_ID = k.CONTRACT_ID
+WHERE c.DATE_OF_LOSS IS NOT NULL AND k.INSURED_PERIOD_FROM IS NOT NULL AND k.INSURED_PERIOD_TO IS NOT NULL
+  AND (c.DATE_OF_LOSS < k.INSURED_PERIOD_FROM OR c.DATE_OF_LOSS > k.INSURED_PERIOD_TO
+       OR k.INSURED_PERIOD_TO < k.INSURED_PERIOD_FROM)
+"""
+
+CLAIM_PREFIX_PROFILE_SQL = """
+SELECT regexp_extract(CLAIM_ID, '^[A-Za-z_]+') AS prefix,
+  CASE WHEN contains(CLAIM_ID, 'CL') THEN 'COINSURANCE' WHEN contains(CLAIM_ID, 'RX') THEN 'REINSURANCE' END AS direction,
+  count(*) AS line_count, count(DISTINCT CLAIM_ID) AS distinct_ids
+FROM claim_rows WHERE CLAIM_ID IS NOT NULL GROUP BY ALL
+"""
+
+CONTRACT_TYPE_MIX_SQL = """
+SELECT nullif(lower(trim(CONTRACT_TYPE)), '') AS contract_type, count(*) AS line_count,
+  count(DISTINCT (SOURCE_SYSTEM, CONTRACT_ID)) AS distinct_contracts
+FROM contract_rows GROUP BY ALL
+"""
+
+DAILY_INTAKE_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS landing_date, count(DISTINCT file_name) AS file_count,
+  count(*) AS line_count, count(DISTINCT CLAIM_ID) AS distinct_claim_ids
+FROM claim_rows GROUP BY ALL
+"""
+
+LATE_ARRIVAL_COUNTS_SQL = f"""
+WITH {_C}
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS landing_date, count(*) AS line_count,
+  count(CREATION_DATE) AS dated_lines,
+  count(*) FILTER (WHERE received_at - CREATION_DATE > INTERVAL 48 HOUR) AS late_lines,
+  CAST(floor(max(epoch_us(received_at) - epoch_us(CREATION_DATE)) / 3600000000.0) AS BIGINT) AS max_delay_hours
+FROM c GROUP BY ALL
+"""
+
+LANDING_FILE_SUMMARY_SQL = f"""
+WITH {_C}
+SELECT file_name, min(received_at) AS received_at, count(*) AS line_count,
+  count(DISTINCT line_no) AS distinct_line_count, count(*) > count(DISTINCT line_no) AS landed_twice,
+  count(DISTINCT CLAIM_ID) AS distinct_claim_ids,
+  count(DISTINCT line_no) FILTER (WHERE SOURCE_SYSTEM IS NULL OR CLAIM_ID IS NULL OR CONTRACT_SOURCE_SYSTEM IS NULL
+    OR CONTRACT_ID IS NULL OR DATE_OF_LOSS IS NULL OR AMOUNT IS NULL OR CREATION_DATE IS NULL) AS failing_lines
+FROM c GROUP BY file_name
+"""
+
+MERGE_KEY_COLLISIONS_SQL = f"""
+WITH {_C}, {_K},
+b AS (SELECT regexp_replace(c.CLAIM_ID, '^[A-Za-z_]+', '') AS SOURCE_SYSTEM_ID,
+        k.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID, c.CLAIM_ID
+      FROM c LEFT JOIN k ON c.CONTRACT_SOURCE_SYSTEM = k.SOURCE_SYSTEM AND c.CONTRACT_ID = k.CONTRACT_ID)
+SELECT SOURCE_SYSTEM_ID, CONTRACT_SOURCE_SYSTEM_ID, list_sort(list(DISTINCT CLAIM_ID)) AS claim_ids,
+  count(*) AS row_count
+FROM b WHERE SOURCE_SYSTEM_ID IS NOT NULL GROUP BY ALL HAVING count(DISTINCT CLAIM_ID) > 1
+"""
+
+LATE_CONTRACT_REINSERTS_SQL = f"""
+WITH {_C}, {_K},
+b AS (SELECT regexp_replace(c.CLAIM_ID, '^[A-Za-z_]+', '') AS SOURCE_SYSTEM_ID,
+        k.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID
+      FROM c LEFT JOIN k ON c.CONTRACT_SOURCE_SYSTEM = k.SOURCE_SYSTEM AND c.CONTRACT_ID = k.CONTRACT_ID),
+pairs AS (SELECT SOURCE_SYSTEM_ID, CONTRACT_SOURCE_SYSTEM_ID, count(*) AS batch_rows FROM b
+          WHERE SOURCE_SYSTEM_ID IS NOT NULL AND CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL GROUP BY ALL),
+nulls AS (SELECT SOURCE_SYSTEM_ID, count(*) AS stored_null_rows FROM silver_transactions
+          WHERE CONTRACT_SOURCE_SYSTEM_ID IS NULL GROUP BY ALL)
+SELECT p.SOURCE_SYSTEM_ID, p.CONTRACT_SOURCE_SYSTEM_ID, n.stored_null_rows, p.batch_rows
+FROM pairs p JOIN nulls n ON p.SOURCE_SYSTEM_ID = n.SOURCE_SYSTEM_ID
+WHERE NOT EXISTS (SELECT 1 FROM silver_transactions t WHERE t.SOURCE_SYSTEM_ID = p.SOURCE_SYSTEM_ID
+                  AND t.CONTRACT_SOURCE_SYSTEM_ID = p.CONTRACT_SOURCE_SYSTEM_ID)
+"""

@@ -50,3 +50,25 @@ def lookup_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         "attempt", "outcome", "attempt_count",
         F.col("__q")[0].cast("int").alias("p50_ms"), F.col("__q")[1].cast("int").alias("p95_ms"),
     )
+
+
+# Reference SQL (DuckDB): the outcome of every attempt, and the reports built on it.
+CLASSIFIED_ATTEMPTS_SQL = """
+SELECT *, CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status <> 200 THEN 'http_error'
+  WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.Digest') IS NOT NULL
+    THEN 'ok' ELSE 'bad_body' END AS outcome
+FROM lookup_attempts
+"""
+
+LOOKUP_ERROR_SUMMARY_SQL = f"""
+SELECT attempt, outcome, count(*) AS attempt_count, avg(elapsed_ms) AS mean_elapsed_ms
+FROM ({CLASSIFIED_ATTEMPTS_SQL}) GROUP BY ALL
+"""
+
+LOOKUP_OUTCOMES_SQL = f"""
+SELECT claim_id, count(*) AS attempts, bool_or(outcome = 'ok') AS succeeded,
+  min(attempt) FILTER (WHERE outcome = 'ok') AS success_attempt,
+  arg_max_null(error, (attempt, request_id)) FILTER (WHERE outcome <> 'ok') AS last_error,
+  CAST(sum(elapsed_ms) AS BIGINT) AS total_elapsed_ms
+FROM ({CLASSIFIED_ATTEMPTS_SQL}) GROUP BY claim_id
+"""

@@ -198,3 +198,77 @@ def silver_replay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{run_dir(spark, 'silver_replay_by_file')}/silver_transactions"
     start_transaction_table(spark, tables_dir, table)
     return replay_files(claims, contracts, digests, table)
+
+
+# Reference SQL (DuckDB) for the conformed rows at the default load time.
+CONFORM_TRANSACTIONS_SQL = f"""
+WITH c AS ({landed.TYPED_CLAIMS_SQL}), k AS ({landed.TYPED_CONTRACTS_SQL})
+SELECT 'Europe 3' AS CONTRACT_SOURCE_SYSTEM,
+  k.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID,
+  regexp_replace(c.CLAIM_ID, '^[A-Za-z_]+', '') AS SOURCE_SYSTEM_ID,
+  CASE WHEN c.CLAIM_TYPE = 2 THEN 'Corporate' WHEN c.CLAIM_TYPE = 1 THEN 'Private' ELSE 'Unknown' END
+    AS TRANSACTION_TYPE,
+  CASE WHEN contains(c.CLAIM_ID, 'CL') THEN 'COINSURANCE' WHEN contains(c.CLAIM_ID, 'RX') THEN 'REINSURANCE' END
+    AS TRANSACTION_DIRECTION,
+  c.AMOUNT AS CONFORMED_VALUE, c.DATE_OF_LOSS AS BUSINESS_DATE, c.CREATION_DATE,
+  TIMESTAMPTZ '2024-03-15 12:00:00+00' AS SYSTEM_TIMESTAMP,
+  d.digest AS NSE_ID
+FROM c
+LEFT JOIN k ON c.CONTRACT_SOURCE_SYSTEM = k.SOURCE_SYSTEM AND c.CONTRACT_ID = k.CONTRACT_ID
+LEFT JOIN digest_store d ON c.CLAIM_ID = d.claim_id
+"""
+
+SILVER_TEXT_DATES_SQL = f"""
+SELECT * REPLACE (strftime(BUSINESS_DATE, '%Y-%m-%d') AS BUSINESS_DATE,
+                  strftime(timezone('UTC', CREATION_DATE), '%Y-%m-%d %H:%M:%S') AS CREATION_DATE)
+FROM ({CONFORM_TRANSACTIONS_SQL})
+"""
+
+_STORED_COLUMNS = ", ".join(schemas.TRANSACTION_COLUMNS)
+
+# Insert-only load: stored rows plus batch rows whose merge key matches no stored row.
+SILVER_LOAD_SQL = f"""
+WITH b AS ({CONFORM_TRANSACTIONS_SQL})
+SELECT {_STORED_COLUMNS} FROM silver_transactions
+UNION ALL
+SELECT {_STORED_COLUMNS} FROM b
+WHERE NOT EXISTS (
+  SELECT 1 FROM silver_transactions t
+  WHERE t.SOURCE_SYSTEM_ID = b.SOURCE_SYSTEM_ID
+    AND t.CONTRACT_SOURCE_SYSTEM_ID IS NOT DISTINCT FROM b.CONTRACT_SOURCE_SYSTEM_ID)
+"""
+
+# Two loads at 12:00 and 13:00: the second adds the null-key rows again.
+SILVER_LOAD_RERUN_SQL = f"""
+{SILVER_LOAD_SQL}
+UNION ALL
+SELECT * REPLACE (TIMESTAMPTZ '2024-03-15 13:00:00+00' AS SYSTEM_TIMESTAMP)
+FROM ({CONFORM_TRANSACTIONS_SQL}) WHERE SOURCE_SYSTEM_ID IS NULL
+"""
+
+# File-by-file replay: a keyed row lands when its key is not stored and its file is the first
+# (by landing time, then name) to produce the key; null keys always land.
+SILVER_REPLAY_BY_FILE_SQL = f"""
+WITH c AS ({landed.TYPED_CLAIMS_SQL}), k AS ({landed.TYPED_CONTRACTS_SQL}),
+f AS (SELECT file_name, min(received_at) AS file_time FROM claim_rows GROUP BY file_name),
+b AS (
+  SELECT 'Europe 3' AS CONTRACT_SOURCE_SYSTEM, k.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID,
+    regexp_replace(c.CLAIM_ID, '^[A-Za-z_]+', '') AS SOURCE_SYSTEM_ID,
+    CASE WHEN c.CLAIM_TYPE = 2 THEN 'Corporate' WHEN c.CLAIM_TYPE = 1 THEN 'Private' ELSE 'Unknown' END AS TRANSACTION_TYPE,
+    CASE WHEN contains(c.CLAIM_ID, 'CL') THEN 'COINSURANCE' WHEN contains(c.CLAIM_ID, 'RX') THEN 'REINSURANCE' END AS TRANSACTION_DIRECTION,
+    c.AMOUNT AS CONFORMED_VALUE, c.DATE_OF_LOSS AS BUSINESS_DATE, c.CREATION_DATE,
+    f.file_time AS SYSTEM_TIMESTAMP, d.digest AS NSE_ID, f.file_time, f.file_name AS fname
+  FROM c JOIN f USING (file_name)
+  LEFT JOIN k ON c.CONTRACT_SOURCE_SYSTEM = k.SOURCE_SYSTEM AND c.CONTRACT_ID = k.CONTRACT_ID
+  LEFT JOIN digest_store d ON c.CLAIM_ID = d.claim_id),
+fresh AS (
+  SELECT * FROM b WHERE NOT EXISTS (
+    SELECT 1 FROM silver_transactions t WHERE t.SOURCE_SYSTEM_ID = b.SOURCE_SYSTEM_ID
+      AND t.CONTRACT_SOURCE_SYSTEM_ID IS NOT DISTINCT FROM b.CONTRACT_SOURCE_SYSTEM_ID)),
+ranked AS (
+  SELECT *, min((file_time, fname)) OVER (PARTITION BY SOURCE_SYSTEM_ID, CONTRACT_SOURCE_SYSTEM_ID) AS first_file
+  FROM fresh)
+SELECT {_STORED_COLUMNS} FROM silver_transactions
+UNION ALL
+SELECT {_STORED_COLUMNS} FROM ranked WHERE SOURCE_SYSTEM_ID IS NULL OR (file_time, fname) = first_file
+"""

@@ -122,3 +122,40 @@ def read_typed_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_typed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_contracts(contract_rows(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session time zone UTC)
+# stating the typing rules above; the reports' SQL builds on these two. They also carry the written
+# text of every declared column as ``raw_<column>``.
+TYPED_CLAIMS_SQL = r"""
+SELECT file_name, line_no, SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM,
+  CASE WHEN regexp_matches(CONTRACT_ID, '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(CONTRACT_ID) AS BIGINT) END AS CONTRACT_ID,
+  CASE WHEN regexp_matches(CLAIM_TYPE, '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(CLAIM_TYPE) AS BIGINT) END AS CLAIM_TYPE,
+  CASE WHEN regexp_matches(DATE_OF_LOSS, '^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$')
+       THEN CAST(try_strptime(DATE_OF_LOSS, '%d.%m.%Y') AS DATE) END AS DATE_OF_LOSS,
+  CASE WHEN regexp_matches(AMOUNT, '^[+-]?[0-9]{1,11}(\.[0-9]+)?$') THEN try_cast(AMOUNT AS DECIMAL(16,5)) END AS AMOUNT,
+  CASE WHEN regexp_matches(CREATION_DATE, '^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$')
+       THEN timezone('UTC', try_strptime(CREATION_DATE, '%d.%m.%Y %H:%M')) END AS CREATION_DATE,
+  received_at,
+  SOURCE_SYSTEM AS raw_SOURCE_SYSTEM, CLAIM_ID AS raw_CLAIM_ID, CONTRACT_SOURCE_SYSTEM AS raw_CONTRACT_SOURCE_SYSTEM,
+  CONTRACT_ID AS raw_CONTRACT_ID, CLAIM_TYPE AS raw_CLAIM_TYPE, DATE_OF_LOSS AS raw_DATE_OF_LOSS,
+  AMOUNT AS raw_AMOUNT, CREATION_DATE AS raw_CREATION_DATE
+FROM claim_rows
+"""
+
+TYPED_CONTRACTS_SQL = r"""
+SELECT file_name, line_no, SOURCE_SYSTEM,
+  CASE WHEN regexp_matches(CONTRACT_ID, '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(CONTRACT_ID) AS BIGINT) END AS CONTRACT_ID,
+  CONTRACT_TYPE,
+  CASE WHEN regexp_matches(INSURED_PERIOD_FROM, '^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$')
+       THEN CAST(try_strptime(INSURED_PERIOD_FROM, '%d.%m.%Y') AS DATE) END AS INSURED_PERIOD_FROM,
+  CASE WHEN regexp_matches(INSURED_PERIOD_TO, '^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$')
+       THEN CAST(try_strptime(INSURED_PERIOD_TO, '%d.%m.%Y') AS DATE) END AS INSURED_PERIOD_TO,
+  CASE WHEN regexp_matches(CREATION_DATE, '^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$')
+       THEN timezone('UTC', try_strptime(CREATION_DATE, '%d.%m.%Y %H:%M')) END AS CREATION_DATE,
+  received_at,
+  SOURCE_SYSTEM AS raw_SOURCE_SYSTEM, CONTRACT_ID AS raw_CONTRACT_ID, CONTRACT_TYPE AS raw_CONTRACT_TYPE,
+  INSURED_PERIOD_FROM AS raw_INSURED_PERIOD_FROM, INSURED_PERIOD_TO AS raw_INSURED_PERIOD_TO,
+  CREATION_DATE AS raw_CREATION_DATE
+FROM contract_rows
+"""
