@@ -129,7 +129,9 @@ class IngestReport(dict):
     """Counters of one ingest run: ``rejected_null_ids``, ``inserted``, ``failed_ids``."""
 
 
-def ingest_digests(claims: DataFrame, table: str, as_of=DEFAULT_AS_OF) -> IngestReport:
+def ingest_digests(
+    claims: DataFrame, table: str, as_of=DEFAULT_AS_OF, commit_id: str | None = None
+) -> IngestReport:
     """Add one digest row per new non-null claim id to the digest table at ``table``.
 
     Stored ids are removed before digesting and stored rows are never touched. Null claim ids
@@ -144,7 +146,8 @@ def ingest_digests(claims: DataFrame, table: str, as_of=DEFAULT_AS_OF) -> Ingest
     )
     new_ids = ids.join(stored, F.col("claim_id") == F.col("__stored_id"), "left_anti")
     result = tables.write_checked(
-        digest_rows(new_ids, as_of), table, schemas.DIGEST_REQUIRED, skip_empty=True
+        digest_rows(new_ids, as_of), table, schemas.DIGEST_REQUIRED, skip_empty=True,
+        commit_id=commit_id,
     )
     rejected = claims.agg(F.count_if(F.col("CLAIM_ID").isNull()).alias("n")).first()["n"]
     return IngestReport(rejected_null_ids=int(rejected), inserted=result.rows if result.folder else 0)
@@ -296,3 +299,28 @@ FROM ({LOOKUP_DIGESTS_SQL}) l
 WHERE l.claim_id IN (SELECT CLAIM_ID FROM claim_rows)
   AND l.claim_id NOT IN (SELECT claim_id FROM digest_store)
 """
+
+
+def enrich_from_service(
+    spark: SparkSession,
+    tables_dir: str,
+    log_table: str,
+    transport_factory=None,
+    base_url: str = DEFAULT_BASE_URL,
+    attempts: int = 3,
+    timeout: float = 10.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Look up a digest for every distinct claim id and keep the successful responses.
+
+    The request log is written once to ``log_table`` and read back, so the requests are not sent
+    again by later actions; the digest records are derived from the stored log.
+    """
+    from claimflow.operators.enrich import fetch_attempts, http_transport
+
+    ids = landed.claim_rows(spark, tables_dir).select("CLAIM_ID").distinct()
+    log = fetch_attempts(
+        ids, "CLAIM_ID", base_url, transport_factory or http_transport, attempts, timeout, partitions
+    )
+    tables.append_rows(log, log_table)
+    return successful_lookups(tables.read_table(spark, log_table, schemas.LOOKUP_ATTEMPT_DDL))

@@ -85,7 +85,7 @@ def silver_text_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def load_batch(batch: DataFrame, table: str) -> DataFrame:
+def load_batch(batch: DataFrame, table: str, commit_id: str | None = None) -> DataFrame:
     """Insert-only merge of conformed rows into the stored transaction table at ``table``.
 
     Creates the table on first write. Returns the table as stored afterwards.
@@ -96,7 +96,7 @@ def load_batch(batch: DataFrame, table: str) -> DataFrame:
         batch.select(*schemas.TRANSACTION_COLUMNS), stored, schemas.TRANSACTION_MERGE_KEY,
         NULL_SAFE_KEYS,
     )
-    tables.append_rows(new, table)
+    tables.append_rows(new, table, commit_id=commit_id)
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 

@@ -96,17 +96,31 @@ def _next_sequence(spark: SparkSession, path: str) -> int:
     return highest + 1
 
 
-def _write(df: DataFrame, path: str, kind: str, files_hint: bool = True) -> str:
+def has_commit(spark: SparkSession, path: str, commit_id: str) -> bool:
+    """True when a committed write carries ``commit_id`` (e.g. a stream's micro-batch id)."""
+    return any(c.path.rstrip("/").endswith(f"-{commit_id}") for c in _commits(spark, path))
+
+
+def _write(
+    df: DataFrame, path: str, kind: str, files_hint: bool = True, commit_id: str | None = None
+) -> str:
     spark = df.sparkSession
-    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{uuid.uuid4().hex[:12]}"
+    tag = commit_id or uuid.uuid4().hex[:12]
+    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{tag}"
     out = df.hint("rebalance") if files_hint else df
     out.write.mode("errorifexists").parquet(folder)
     return folder
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Atomically add the rows of ``df`` to the table (creating it on first write)."""
-    return _write(df, path, "append")
+def append_rows(df: DataFrame, path: str, commit_id: str | None = None) -> str | None:
+    """Atomically add the rows of ``df`` to the table (creating it on first write).
+
+    With a ``commit_id`` the write happens at most once: if a committed write already carries
+    that id (a replayed micro-batch after a restart), nothing is written and None is returned.
+    """
+    if commit_id is not None and has_commit(df.sparkSession, path, commit_id):
+        return None
+    return _write(df, path, "append", commit_id=commit_id)
 
 
 def replace_rows(df: DataFrame, path: str) -> str:
@@ -144,35 +158,30 @@ def write_checked(
     required: list[str] = (),
     kind: str = "append",
     skip_empty: bool = False,
+    commit_id: str | None = None,
 ) -> CheckedWrite:
-    """Write ``df`` in one pass while counting rows and nulls, and commit it only if it passes.
-
-    The rows go to a hidden staging folder inside the table; Spark observes the row count and
-    the null count of every required column during that same write. The staged folder becomes a
-    commit (an atomic folder rename) only when no required column holds a null, and, with
-    ``skip_empty``, only when there is at least one row; otherwise it is removed and a missing
-    table is not created.
+    """Write ``df`` once to a hidden staging folder and commit it only if it passes the checks.
+
+    The staged rows are counted, with the null count of every required column, by one aggregate
+    over the staged files (only the rows just written, only the checked columns). The staged
+    folder becomes a commit (an atomic folder rename) only when no required column holds a null,
+    and, with ``skip_empty``, only when there is at least one row; otherwise it is removed and a
+    missing table is not created. The rows are computed once, so expensive or side-effecting
+    columns are not evaluated twice.
     """
-    from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
-    obs = Observation(f"checked_write_{uuid.uuid4().hex[:8]}")
+    if commit_id is not None and has_commit(spark, path, commit_id):
+        return CheckedWrite(0, {c: 0 for c in required}, None)
+    staged = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    df.hint("rebalance").write.mode("errorifexists").parquet(staged)
     metrics = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(F.col(c).isNull()).alias(c) for c in required
     ]
-    staged = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.observe(obs, *metrics).hint("rebalance").write.mode("errorifexists").parquet(staged)
-    try:
-        values = obs.get
-        rows = int(values["__rows"])
-        nulls = {c: int(values[c]) for c in required}
-    except Exception:
-        # Adaptive execution can drop the observed node when it proves the input empty; count
-        # the staged files instead (only the rows just written are read).
-        counted = spark.read.parquet(staged).agg(*metrics).first()
-        rows = int(counted["__rows"])
-        nulls = {c: int(counted[c]) for c in required}
+    counted = spark.read.schema(df.schema).parquet(staged).agg(*metrics).first()
+    rows = int(counted["__rows"])
+    nulls = {c: int(counted[c]) for c in required}
     bad = {c: n for c, n in nulls.items() if n}
     if bad or (skip_empty and rows == 0):
         _delete_own(spark, staged)
@@ -180,7 +189,8 @@ def write_checked(
             raise RequiredColumnError(f"required columns hold nulls, write refused: {bad}")
         return CheckedWrite(rows, nulls, None)
     fs, hstaged = _fs(spark, staged)
-    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{uuid.uuid4().hex[:12]}"
+    tag = commit_id or uuid.uuid4().hex[:12]
+    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{tag}"
     if not fs.rename(hstaged, spark._jvm.org.apache.hadoop.fs.Path(folder)):
         raise OSError(f"could not commit {staged} as {folder}")
     return CheckedWrite(rows, nulls, folder)
