@@ -23,22 +23,23 @@ from claimflow.sources import landed
 DEFAULT_RUN_DATE = DEFAULT_AS_OF.date()
 
 
-def _same_location(spark: SparkSession, a: str, b: str) -> bool:
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-
-    def qualified(p: str) -> str:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(conf).makeQualified(path).toString().rstrip("/")
-
-    return qualified(a) == qualified(b)
+def _qualified(spark: SparkSession, p: str) -> str:
+    path = spark._jvm.org.apache.hadoop.fs.Path(p)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toUri().normalize().toString().rstrip("/")
 
 
 def publish(silver: DataFrame, target: str, run_date, source_paths: list[str] = ()) -> None:
-    """Replace the target with the transactions stamped with ``run_date``'s parts."""
+    """Replace the target with the transactions stamped with ``run_date``'s parts.
+
+    Refuses a target that is, contains or lies inside any location the rows are read from,
+    because the overwrite clears the target before the rows are read.
+    """
     spark = silver.sparkSession
+    dest = _qualified(spark, target)
     for src in list(source_paths) + list(silver.inputFiles()):
-        if _same_location(spark, src, target) or src.rstrip("/").startswith(target.rstrip("/") + "/"):
+        source = _qualified(spark, src)
+        if source == dest or source.startswith(dest + "/") or dest.startswith(source + "/"):
             raise ValueError(f"refusing to publish onto the table being read: {target}")
     stamped = silver.select(*schemas.TRANSACTION_COLUMNS, *load_date_parts(run_date))
     (
