@@ -168,7 +168,7 @@ def silver_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("row_count") > 1)
 
 
-# Reference SQL (DuckDB) for the reports above.
+# Expected-result SQL (DuckDB) for the reports above.
 TRANSACTION_TOTALS_SQL = """
 SELECT TRANSACTION_TYPE, TRANSACTION_DIRECTION, count(*) AS row_count, count(CONFORMED_VALUE) AS value_rows,
   CAST(sum(CONFORMED_VALUE) AS DECIMAL(26,5)) AS value_sum

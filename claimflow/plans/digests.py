@@ -251,7 +251,7 @@ def digest_ingest_from_lookups(spark: SparkSession, tables_dir: str, as_of=DEFAU
     return tables.read_table(spark, table, schemas.DIGEST_DDL)
 
 
-# Reference SQL (DuckDB) for the digest reports that need no MD4.
+# Expected-result SQL (DuckDB) for the digest reports that need no MD4.
 DISTINCT_CLAIM_IDS_SQL = """
 SELECT CLAIM_ID, count(*) AS line_count FROM claim_rows WHERE CLAIM_ID IS NOT NULL GROUP BY CLAIM_ID
 """

@@ -112,7 +112,7 @@ def silver_gold_reconcile(spark: SparkSession, tables_dir: str, run_date=DEFAULT
     return reconcile(silver, read_gold(spark, target))
 
 
-# Reference SQL (DuckDB): the published table for the default run date.
+# Expected-result SQL (DuckDB): the published table for the default run date.
 GOLD_PUBLISH_SQL = """
 SELECT *, 2024 AS year, 3 AS month, 15 AS day FROM silver_transactions
 """

@@ -40,7 +40,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     return preview(landed.silver_transactions(spark, tables_dir), n)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 INSPECT_TABLE_COUNT_SQL = """
 SELECT 'digest_store' AS table_name, count(*) AS row_count FROM digest_store
 UNION ALL SELECT 'silver_transactions', count(*) FROM silver_transactions

@@ -336,7 +336,7 @@ def approx_top_contracts(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     )
 
 
-# Reference SQL (DuckDB) for the reports above.
+# Expected-result SQL (DuckDB) for the reports above.
 _C = f"c AS ({landed.TYPED_CLAIMS_SQL})"
 _K = f"k AS ({landed.TYPED_CONTRACTS_SQL})"
 

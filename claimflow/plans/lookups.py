@@ -52,7 +52,7 @@ def lookup_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     )
 
 
-# Reference SQL (DuckDB): the outcome of every attempt, and the reports built on it.
+# Expected-result SQL (DuckDB): the outcome of every attempt, and the reports built on it.
 CLASSIFIED_ATTEMPTS_SQL = """
 SELECT *, CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status <> 200 THEN 'http_error'
   WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.Digest') IS NOT NULL

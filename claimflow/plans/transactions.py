@@ -200,7 +200,7 @@ def silver_replay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_files(claims, contracts, digests, table)
 
 
-# Reference SQL (DuckDB) for the conformed rows at the default load time.
+# Expected-result SQL (DuckDB) for the conformed rows at the default load time.
 CONFORM_TRANSACTIONS_SQL = f"""
 WITH c AS ({landed.TYPED_CLAIMS_SQL}), k AS ({landed.TYPED_CONTRACTS_SQL})
 SELECT 'Europe 3' AS CONTRACT_SOURCE_SYSTEM,

@@ -124,7 +124,7 @@ def read_typed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_contracts(contract_rows(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names, session time zone UTC)
+# Expected-result SQL (DuckDB, tables registered as views under their names, session time zone UTC)
 # stating the typing rules above; the reports' SQL builds on these two. They also carry the written
 # text of every declared column as ``raw_<column>``.
 TYPED_CLAIMS_SQL = r"""
