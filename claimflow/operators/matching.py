@@ -48,3 +48,58 @@ def attach_digests(df: DataFrame, digests: DataFrame, id_column: str = "CLAIM_ID
     return df.join(right, F.col(id_column) == F.col("__digest_claim_id"), "left").drop(
         "__digest_claim_id"
     )
+
+
+# A contract key named by more than this share of the claim lines is handled as a hot key.
+HOT_KEY_SHARE = 0.01
+# Hot contract lines are broadcast only below this many lines (their size is counted first).
+MAX_BROADCAST_CONTRACT_LINES = 1_000_000
+
+
+def hot_contract_keys(claims: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame | None:
+    """Contract keys (system, id) named by more than ``share`` of the claim lines, or None.
+
+    The counts are a partial aggregate per key; at most ``1 / share`` keys can qualify, so the
+    result is small by construction.
+    """
+    keyed = claims.where(F.col("CONTRACT_SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull())
+    total = claims.count()
+    if total == 0:
+        return None
+    threshold = max(int(total * share), 1)
+    hot = (
+        keyed.groupBy("CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID")
+        .agg(F.count(F.lit(1)).alias("__lines"))
+        .where(F.col("__lines") > threshold)
+        .select(F.col("CONTRACT_SOURCE_SYSTEM").alias("__hot_system"), F.col("CONTRACT_ID").alias("__hot_id"))
+    )
+    rows = hot.limit(int(1 / share) + 1).collect()
+    if not rows:
+        return None
+    return claims.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def match_contracts_split(claims: DataFrame, contracts: DataFrame, how: str = "left") -> DataFrame:
+    """``match_contracts`` with the lines of hot contract keys joined separately.
+
+    Claim lines of hot keys (see :func:`hot_contract_keys`) are joined against a broadcast of just
+    those contracts' lines, so no single task receives a hot key's lines; the other lines take
+    the ordinary join. The broadcast happens only when the hot contracts' lines are counted below
+    ``MAX_BROADCAST_CONTRACT_LINES``; otherwise the ordinary join (with adaptive skew splitting)
+    handles everything. The rows are the same either way.
+    """
+    hot = hot_contract_keys(claims)
+    if hot is None:
+        return match_contracts(claims, contracts, how)
+    hot = F.broadcast(hot)
+    on_claim = (F.col("CONTRACT_SOURCE_SYSTEM") == F.col("__hot_system")) & (F.col("CONTRACT_ID") == F.col("__hot_id"))
+    on_contract = (F.col("SOURCE_SYSTEM") == F.col("__hot_system")) & (F.col("CONTRACT_ID") == F.col("__hot_id"))
+    hot_contracts = contracts.join(hot, on_contract, "left_semi")
+    if hot_contracts.count() > MAX_BROADCAST_CONTRACT_LINES:
+        return match_contracts(claims, contracts, how)
+    hot_claims = claims.join(hot, on_claim, "left_semi")
+    cold_claims = claims.join(hot, on_claim, "left_anti")
+    cold_contracts = contracts.join(hot, on_contract, "left_anti")
+    hot_rows = match_contracts(hot_claims, F.broadcast(hot_contracts), how)
+    cold_rows = match_contracts(cold_claims, cold_contracts, how)
+    return hot_rows.unionByName(cold_rows)

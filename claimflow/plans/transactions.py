@@ -25,7 +25,7 @@ from claimflow.functions.conform import (
 )
 from claimflow.functions.timeparts import timestamp_literal, utc_text
 from claimflow.operators.latest import latest_per_key
-from claimflow.operators.matching import attach_digests, match_contracts
+from claimflow.operators.matching import attach_digests, match_contracts, match_contracts_split
 from claimflow.operators.merge import insert_new_rows, upsert_rows
 from claimflow.plans import DEFAULT_AS_OF
 from claimflow.session import run_dir
@@ -35,15 +35,23 @@ NULL_SAFE_KEYS = ["CONTRACT_SOURCE_SYSTEM_ID"]
 
 
 def conform_lines(
-    claims: DataFrame, contracts: DataFrame, digests: DataFrame, as_of, keep: list[str] = ()
+    claims: DataFrame,
+    contracts: DataFrame,
+    digests: DataFrame,
+    as_of,
+    keep: list[str] = (),
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Conformed transaction rows of typed claim lines, plus any claim columns named in ``keep``.
 
     One row per matching (claim line, contract line) pair, one row for an unmatched claim line;
-    nothing is deduplicated. ``as_of`` is the load time (a ``Column`` or a datetime).
+    nothing is deduplicated. ``as_of`` is the load time (a ``Column`` or a datetime). With
+    ``split_hot_keys`` the lines of contracts named by a large share of the claims are joined
+    apart from the rest (see :func:`claimflow.operators.matching.match_contracts_split`).
     """
     system_ts = as_of if not isinstance(as_of, (dt.datetime, str)) else timestamp_literal(as_of)
-    joined = match_contracts(claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"))
+    match = match_contracts_split if split_hot_keys else match_contracts
+    joined = match(claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"))
     joined = attach_digests(joined, digests)
     return joined.select(
         F.lit(CONTRACT_SOURCE_LABEL).alias("CONTRACT_SOURCE_SYSTEM"),

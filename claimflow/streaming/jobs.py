@@ -85,7 +85,10 @@ def stream_silver_load(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_lines(landed.typed_claims(batch), contracts, digests, F.current_timestamp())
+        # One landing per micro-batch: hot keys are bounded by the batch, so no split is needed.
+        rows = conform_lines(
+            landed.typed_claims(batch), contracts, digests, F.current_timestamp(), split_hot_keys=False
+        )
         load_batch(rows, transaction_table, commit_id=_batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
