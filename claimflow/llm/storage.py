@@ -12,3 +12,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     spark, path = frame.sparkSession, run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+#: Up to so many ids (16 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids`` (or isn't: left_anti), without moving texts if
+    the ids are few by count."""
+    ids = stored(ids.select("doc_id").distinct(), "ids")
+    return docs.join(ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "merge"), "doc_id", how)
