@@ -31,7 +31,7 @@ LANDMARKS = 256
 #: A document is rejected from this score on.
 REJECT = 0.7
 #: Letters as 1-26 in either case, bytes of other alphabets as 32-63, all else as 0.
-LETTERS = np.zeros(256, np.uint32)
+LETTERS = np.zeros(256, np.uint8)
 LETTERS[65:91] = LETTERS[97:123] = np.arange(1, 27)
 LETTERS[128:] = 32 + np.arange(128) % 32
 STOPS = np.isin(np.arange(256), [10, 33, 46, 63])
@@ -64,7 +64,7 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def buckets(letters: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """For each way to skip characters: its weight, and the bucket of the subsequence at each place."""
-    padded = np.pad(letters, (0, SPAN))
+    padded = np.pad(letters, (0, SPAN)).astype(np.uint32)
     for pattern in PATTERNS:
         code = np.zeros(len(letters), np.uint32)
         for k, at in enumerate(pattern):
@@ -96,11 +96,11 @@ def worst(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     return result
 
 
-def kernel_rows(letters: np.ndarray, places: list[int], known: np.ndarray) -> np.ndarray:
-    """Weights of the ``known`` buckets in the fragment at each of the given places."""
+def kernel_rows(texts: list[np.ndarray], places: list[tuple[int, int]], known: np.ndarray) -> np.ndarray:
+    """Weights of the ``known`` buckets in the fragment at each (text, place)."""
     rows = np.zeros((len(places), len(known)), np.float32)
-    for row, place in enumerate(places):
-        for weight, bucket in buckets(letters[place : place + FRAGMENT + SPAN]):
+    for row, (text, place) in enumerate(places):
+        for weight, bucket in buckets(texts[text][place : place + FRAGMENT + SPAN]):
             at = np.minimum(np.searchsorted(known, bucket[:FRAGMENT]), len(known) - 1)
             hit = known[at] == bucket[:FRAGMENT]
             np.add.at(rows[row], at[hit], weight)
@@ -165,30 +165,31 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 3) -> ToxicityModel
     kept = values > 1e-4
     project = marks.T @ (vectors[:, kept] / np.sqrt(values[kept]))  # from buckets to Nyström features
 
-    data = "".join(texts).encode()
-    offsets = np.r_[0, np.cumsum([len(text.encode()) for text in texts])]
-    letters, starts, first = sentences(np.frombuffer(data, np.uint8), offsets)
+    # Text by text, which keeps the arrays small.
+    data = [np.frombuffer(text.encode(), np.uint8) for text in texts]
+    letters = [sentences(text, np.array([0, len(text)]))[0] for text in data]
     weights = np.zeros(BUCKETS, np.float32)
     half = len(words) // 2
     weights[known] = marks[:half].sum(axis=0) - marks[half:].sum(axis=0)
-    rows = [(row, starts[a], starts[b] if b < len(starts) else len(letters)) for row, (a, b) in enumerate(zip(first, first[1:]))]
-    rows = [(row, a, b) for row, a, b in rows if b > a]
-    spread = np.random.default_rng(5)
-    chosen = {int(spread.integers(a, b)): -1.0 for _ in range(3) for row, a, b in rows if not toxic[row]}
-    features: dict[int, np.ndarray] = {}
+    filled = [row for row, text in enumerate(letters) if len(text)]
+    chance = np.random.default_rng(5)
+    clean = [row for row in filled if not toxic[row]]
+    chosen = {(row, int(chance.integers(len(letters[row])))): -1.0 for _ in range(3) for row in clean}
+    features: dict[tuple[int, int], np.ndarray] = {}
     for _ in range(rounds):
-        scores = fragment_scores(letters, weights)
-        for row, a, b in rows:
-            top = a + int(np.argmax(scores[a:b]))
-            chosen[top] = 1.0 if toxic[row] else -1.0
+        for row in filled:
+            top = int(np.argmax(fragment_scores(letters[row], weights)))
+            chosen[row, top] = 1.0 if toxic[row] else -1.0
         new = [k for k in chosen if k not in features]
         for at in range(0, len(new), 1000):
             part = new[at : at + 1000]
-            features |= zip(part, kernel_rows(letters, part, known) @ project)
+            features |= zip(part, (kernel_rows(letters, part, known) @ project).astype(np.float32))
         machine = support_vectors(np.array([features[k] for k in chosen]), np.array(list(chosen.values())))
         weights[known] = project @ machine[:-1]
         chosen = {k: v for k, v in chosen.items() if v < 0}
-    margins = worst(sentence_scores(letters, starts, weights), first)
+    margins = np.zeros(len(texts))
+    for row in filled:
+        margins[row] = fragment_scores(letters[row], weights).max()
     return ToxicityModel(weights, *fit_logistic(margins, toxic))
 
 
