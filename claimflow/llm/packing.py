@@ -36,8 +36,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0) ->
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         encode = encoder(tokenizer)
         rows: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + end
+        texts = (text.as_py() for text in batch["text"])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts)):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]
                 rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -104,9 +104,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(encode(text.as_py()) + end)
-                ids.append(doc_id.as_py())
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(texts)):
+                held.append(encoded + end)
+                ids.append(doc_id)
                 sizes.append(len(held[-1]) // 4)
                 total += sizes[-1]
                 if total >= SEGMENT:

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 
 #: Remembered words in each Python worker, about 200 bytes each.
 REMEMBERED = 1_000_000
-#: A run of white space with the word after it. Byte-level and word-level vocabularies both start a new
-#: token where white space starts, so such pieces can be encoded one by one.
+#: Texts are encoded together until they have so many pieces, so that new words come in large batches.
+GROUP = 200_000
+#: A run of white space with the word after it.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
+def pieces(text: str) -> list[str]:
+    """``text`` cut where white space starts. Byte-level and word-level vocabularies start a new token
+    there too, so the pieces can be encoded one by one."""
+    if "  " in text or "\0" in text:
+        return PIECES.findall(text)
+    return text.replace(" ", "\0 ").split("\0")  # the same tokens, several times faster
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -23,20 +33,28 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str | None) -> bytes:
-        pieces = PIECES.findall(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self.learn(pieces)
-            return b"".join(map(self.known.__getitem__, pieces))
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null is empty."""
+        group: list[list[str]] = []
+        size = 0
+        for text in texts:
+            group.append(pieces(text or ""))
+            size += len(group[-1])
+            if size > GROUP:
+                yield from self.joined(group)
+                group, size = [], 0
+        yield from self.joined(group)
 
-    def learn(self, pieces: Iterable[str]) -> None:
+    def joined(self, group: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+        new = list(set().union(*group).difference(self.known))
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((piece, array("I", encoding.ids).tobytes()) for piece, encoding in zip(part, encodings))
+        for text in group:
+            yield b"".join(map(self.known.__getitem__, text))
 
 
 _encoders: dict[str, Encoder] = {}
