@@ -16,8 +16,7 @@ DEFAULT_BASE_URL = "https://hash-api.example.net/md4/hex"
 
 # Response fields and the digest table columns they fill.
 BODY_FIELDS = [("Digest", "digest"), ("DigestEnc", "digest_enc"), ("Type", "type"), ("Key", "key")]
-_CORRUPT = "__malformed"
-BODY_DDL = ", ".join(f"{name} string" for name, _ in BODY_FIELDS) + f", {_CORRUPT} string"
+BODY_DDL = "array<struct<" + ", ".join(f"{name}: string" for name, _ in BODY_FIELDS) + ">>"
 
 # Attempt outcomes.
 OK, BAD_BODY, HTTP_ERROR, NO_RESPONSE = "ok", "bad_body", "http_error", "no_response"
@@ -26,9 +25,9 @@ OK, BAD_BODY, HTTP_ERROR, NO_RESPONSE = "ok", "bad_body", "http_error", "no_resp
 def parse_body(body: str | Column) -> Column:
     """Struct of the response fields; null unless the whole body is one valid JSON object."""
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(body, BODY_DDL, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    valid = F.json_object_keys(body).isNotNull() & parsed[_CORRUPT].isNull()
-    return F.when(valid, F.struct(*[parsed[name].alias(name) for name, _ in BODY_FIELDS]))
+    # As the only element of an array: text after the object then breaks the array or adds to it.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), BODY_DDL, {"allowSingleQuotes": "false"})
+    return F.when(F.json_object_keys(body).isNotNull() & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def is_success(status: str | Column = "http_status", parsed: Column | None = None) -> Column:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Written forms accepted by the declared schemas.
-LONG_PATTERN = r"^ *[+-]?[0-9]+ *$"  # optional sign and digits, surrounding spaces ignored
-DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"  # dd.MM.yyyy
+# Written forms accepted by the declared schemas. \z ends the text; $ would allow a newline after it.
+LONG_PATTERN = r"^ *[+-]?[0-9]+ *\z"  # optional sign and digits, surrounding spaces ignored
+DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"  # dd.MM.yyyy
 DATE_FORMAT = "dd.MM.yyyy"
-TIMESTAMP_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"  # dd.MM.yyyy HH:mm
+TIMESTAMP_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"  # dd.MM.yyyy HH:mm
 TIMESTAMP_FORMAT = "dd.MM.yyyy HH:mm"
 # decimal(16,5): at most eleven integer digits, any number of decimals (rounded half up).
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]+)?\z"
 AMOUNT_TYPE = "decimal(16,5)"
 
 

@@ -8,8 +8,7 @@ are compared only with the stored rows, not with each other.
 ``upsert_rows`` replaces stored rows whose key occurs in the batch with the batch rows.
 
 Both are anti joins on the key columns only, so just the key columns of the stored table are
-shuffled; rows that cannot match are split off before the join instead of being shuffled to the
-single partition that null keys would hash to.
+shuffled, and the batch is computed once.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_condition(left: DataFrame, right_alias: str, keys: list[str], null_safe: set[str]):
+def _key_condition(right_alias: str, keys: list[str], null_safe: set[str]):
     parts = []
     for k in keys:
         lcol, rcol = F.col(f"__b.{k}"), F.col(f"{right_alias}.{k}")
@@ -33,16 +32,8 @@ def insert_new_rows(
 ) -> DataFrame:
     """Batch rows whose key matches no stored row (``keys`` not in ``null_safe`` match by ``=``)."""
     null_safe = set(null_safe)
-    strict = [k for k in keys if k not in null_safe]
-    never_match = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in strict], F.lit(False))
-    candidates = batch.where(~never_match)
-    always = batch.where(never_match)
-    stored_keys = stored.select(*keys)
-    for k in strict:
-        stored_keys = stored_keys.where(F.col(k).isNotNull())
-    cond = _key_condition(candidates, "__t", keys, null_safe)
-    new = candidates.alias("__b").join(stored_keys.alias("__t"), cond, "left_anti")
-    return new.unionByName(always) if strict else new
+    cond = _key_condition("__t", keys, null_safe)
+    return batch.alias("__b").join(stored.select(*keys).alias("__t"), cond, "left_anti")
 
 
 def upsert_rows(

@@ -2,12 +2,10 @@
 
 Lines typed 1 (private) or 2 (corporate) are labelled; every other line is to be predicted. Of
 the labelled lines, those with ``line_no`` divisible by 5 are held out for evaluation and never
-used in training. Features come from the claim line and its contract:
+used in training. Features come from the claim line and its contract, never from other claims:
 
 * the tidied contract type of the matched contract key (one value per key, so contract
   duplicates do not multiply lines);
-* the share of corporate claims among the contract's training lines, smoothed towards the
-  overall share, and how many training lines the contract has;
 * the log magnitude and sign of the amount, and the claim id's prefix and direction.
 
 The model is a Spark ML logistic regression. Feature tables are built with joins on aggregated
@@ -16,6 +14,8 @@ keys, and training and scoring are distributed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.conform import id_prefix, transaction_direction
+from claimflow.session import run_dir
 from claimflow.sources import landed
 
+log = logging.getLogger(__name__)
+
 HOLD_OUT_EVERY = 5
-SMOOTHING = 5.0
 
 
 def _features(claims: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -55,61 +57,52 @@ def _features(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         (F.col("CONTRACT_SOURCE_SYSTEM") == F.col("__sys")) & (F.col("CONTRACT_ID") == F.col("__cid")),
         "left",
     ).drop("__sys", "__cid")
-    train = lines.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    prior = train.agg(F.avg("label").alias("p")).first()["p"] or 0.5
-    per_contract = train.where(F.col("CONTRACT_ID").isNotNull()).groupBy(
-        F.col("CONTRACT_SOURCE_SYSTEM").alias("__s"), F.col("CONTRACT_ID").alias("__c")
-    ).agg(F.sum("label").alias("__corp"), F.count(F.lit(1)).alias("__n"))
-    lines = lines.join(
-        per_contract,
-        F.col("CONTRACT_SOURCE_SYSTEM").eqNullSafe(F.col("__s")) & (F.col("CONTRACT_ID") == F.col("__c")),
-        "left",
-    )
-    corp = F.coalesce(F.col("__corp"), F.lit(0.0))
-    n = F.coalesce(F.col("__n"), F.lit(0)).cast("double")
-    # For a training line the line itself is left out of its contract's share.
-    counted = F.col("label").isNotNull() & ~F.col("held_out") & F.col("__c").isNotNull()
-    own = F.when(counted, F.col("label")).otherwise(0.0)
-    own_n = F.when(counted, 1.0).otherwise(0.0)
     return lines.select(
         "file_name", "line_no", "label", "held_out", "negative_amount", "prefix", "direction",
         F.coalesce(F.col("log_amount"), F.lit(0.0)).alias("log_amount"),
         F.col("log_amount").isNull().cast("double").alias("no_amount"),
         F.coalesce(F.col("contract_type"), F.lit("<none>")).alias("contract_type"),
-        ((corp - own + SMOOTHING * prior) / (n - own_n + SMOOTHING)).alias("contract_corporate_share"),
-        F.log1p(n - own_n).alias("contract_lines"),
     )
 
 
 def _pipeline() -> Pipeline:
     cats = ["contract_type", "prefix", "direction"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats])
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in cats]
-        + ["log_amount", "no_amount", "negative_amount", "contract_corporate_share", "contract_lines"],
+        + ["log_amount", "no_amount", "negative_amount"],
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def claim_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted type (1 private, 2 corporate) for lines to predict and for held-out lines."""
+    """Predicted type (1 private, 2 corporate) for lines to predict and for held-out lines.
+
+    The accuracy on held-out lines is logged.
+    """
     claims = landed.read_typed_claims(spark, tables_dir)
     contracts = landed.read_typed_contracts(spark, tables_dir)
-    features = _features(claims, contracts)
+    path = run_dir(spark, "claim-type-features")
+    _features(claims, contracts).write.parquet(path)
+    features = spark.read.parquet(path)
     train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
     fitted = _pipeline().fit(train)
     scored = fitted.transform(features.where(F.col("label").isNull() | F.col("held_out")))
     p = vector_to_array("probability")[1]
-    return scored.select(
+    predictions = scored.select(
         "file_name",
         "line_no",
         "held_out",
         F.when(p >= 0.5, 2).otherwise(1).cast("bigint").alias("predicted_type"),
         p.cast("double").alias("p_corporate"),
     )
+    right = ((p >= 0.5) == (F.col("label") == 1)).cast("double")
+    report = scored.where("held_out").agg(F.count("*").alias("lines"), F.avg(right).alias("accuracy")).first()
+    log.info("claim types: accuracy %s on %s held-out lines", report.accuracy, report.lines)
+    return predictions
 
 
 def held_out_accuracy(predictions: DataFrame, claims: DataFrame) -> DataFrame:

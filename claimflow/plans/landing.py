@@ -307,9 +307,14 @@ def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240315) -> DataFrame:
-    """A reproducible Bernoulli sample of claim lines (each line kept with probability ``fraction``)."""
-    claims = landed.claim_rows(spark, tables_dir)
-    return claims.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    """A reproducible Bernoulli sample of claim lines (each line kept with probability ``fraction``).
+
+    A line's place in its Parquet file decides, so the sample doesn't depend on how files are split, and
+    repeated lines are drawn independently.
+    """
+    claims = spark.read.parquet(landed.table_path(tables_dir, landed.CLAIM_TABLE))
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return claims.where(F.pmod(draw, F.lit(1 << 30)) < int(fraction * (1 << 30))).select(
         "file_name", "line_no", "CLAIM_ID", "CONTRACT_ID", "AMOUNT", "received_at"
     )
 
