@@ -4,10 +4,9 @@ A claim line matches a contract line when the claim's ``CONTRACT_SOURCE_SYSTEM``
 contract's ``SOURCE_SYSTEM`` exactly (case and spaces count) and both typed contract ids are equal;
 null ids never match. Duplicate contract lines multiply the claim's rows.
 
-Both joins are plain equi-joins without hints: the contract and digest tables grow with the
-data, so Spark chooses broadcast or sort-merge from their measured size, and adaptive execution
-splits the partition of a hot contract (one contract can carry a large share of all claims) into
-several tasks instead of one.
+Both joins are equi-joins without hints: the contract and digest tables grow with the data, so
+Spark chooses broadcast or sort-merge from their measured size. One contract can carry a large share
+of all claims, so the contract join spreads the lines of such contracts over several tasks.
 """
 
 from __future__ import annotations
@@ -15,18 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_DDL = "__hot_system string, __hot_id bigint, __parts int"
 
-def contract_match_condition(claims: DataFrame, contracts: DataFrame):
-    return (claims["CONTRACT_SOURCE_SYSTEM"] == contracts["SOURCE_SYSTEM"]) & (
-        claims["CONTRACT_ID"] == contracts["CONTRACT_ID"]
+
+def hot_contract_keys(claims: DataFrame, tasks: int) -> DataFrame:
+    """Contract keys named by more than one ``tasks``-th of the claim lines, with the number of parts
+    that brings each part down to that size. Fewer than ``tasks`` keys can qualify.
+    """
+    keyed = claims.where(F.col("CONTRACT_SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull())
+    # The rollup adds a row with a null key that counts all lines; it sorts first.
+    counts = (
+        keyed.select(F.struct("CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID").alias("key"))
+        .rollup("key")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .orderBy(F.desc("lines"), F.asc_nulls_first("key"))
+        .limit(tasks + 1)
+        .collect()
     )
+    total = counts[0]["lines"] if counts else 0
+    hot = [(*row["key"], -(-row["lines"] * tasks // total)) for row in counts[1:] if row["lines"] * tasks > total]
+    return claims.sparkSession.createDataFrame(hot, HOT_KEY_DDL)
 
 
-def match_contracts(claims: DataFrame, contracts: DataFrame, how: str = "left") -> DataFrame:
+def match_contracts(
+    claims: DataFrame, contracts: DataFrame, how: str = "left", spread_hot_keys: bool = True
+) -> DataFrame:
     """Claims joined to matching contract lines; the contract id comes out as ``MATCHED_CONTRACT_ID``.
 
     ``contracts`` needs ``SOURCE_SYSTEM`` and ``CONTRACT_ID``; any further contract columns are
-    carried with a ``CONTRACT_`` prefix unless they already start with it.
+    carried with a ``CONTRACT_`` prefix unless they already start with it. With ``spread_hot_keys`` the
+    claim lines of hot contracts (see :func:`hot_contract_keys`) are dealt over numbered parts, their
+    contract lines are repeated for each part, and the part joins the key; claim lines without a key
+    are dealt over all tasks. That takes one more pass over the claims' keys.
     """
     extra = [c for c in contracts.columns if c not in ("SOURCE_SYSTEM", "CONTRACT_ID")]
     right = contracts.select(
@@ -37,7 +56,27 @@ def match_contracts(claims: DataFrame, contracts: DataFrame, how: str = "left")
     cond = (F.col("CONTRACT_SOURCE_SYSTEM") == F.col("__k_system")) & (
         F.col("CONTRACT_ID") == F.col("MATCHED_CONTRACT_ID")
     )
-    return claims.join(right, cond, how).drop("__k_system")
+    if not spread_hot_keys:
+        return claims.join(right, cond, how).drop("__k_system")
+
+    tasks = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_contract_keys(claims, tasks))
+    no_key = F.col("CONTRACT_SOURCE_SYSTEM").isNull() | F.col("CONTRACT_ID").isNull()
+    parts = F.when(no_key, tasks).otherwise(F.coalesce("__parts", F.lit(1)))
+    left = claims.join(
+        hot,
+        (F.col("CONTRACT_SOURCE_SYSTEM") == F.col("__hot_system")) & (F.col("CONTRACT_ID") == F.col("__hot_id")),
+        "left",
+    ).select(*claims.columns, F.pmod(F.xxhash64("CLAIM_ID", "line_no"), parts).alias("__part"))
+    right = right.join(
+        hot,
+        (F.col("__k_system") == F.col("__hot_system")) & (F.col("MATCHED_CONTRACT_ID") == F.col("__hot_id")),
+        "left",
+    ).select(
+        *right.columns,
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("__parts", F.lit(1)) - F.lit(1).cast("bigint"))).alias("__k_part"),
+    )
+    return left.join(right, cond & (F.col("__part") == F.col("__k_part")), how).drop("__k_system", "__part", "__k_part")
 
 
 def attach_digests(df: DataFrame, digests: DataFrame, id_column: str = "CLAIM_ID") -> DataFrame:
@@ -48,58 +87,3 @@ def attach_digests(df: DataFrame, digests: DataFrame, id_column: str = "CLAIM_ID
     return df.join(right, F.col(id_column) == F.col("__digest_claim_id"), "left").drop(
         "__digest_claim_id"
     )
-
-
-# A contract key named by more than this share of the claim lines is handled as a hot key.
-HOT_KEY_SHARE = 0.01
-# Hot contract lines are broadcast only below this many lines (their size is counted first).
-MAX_BROADCAST_CONTRACT_LINES = 1_000_000
-
-
-def hot_contract_keys(claims: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame | None:
-    """Contract keys (system, id) named by more than ``share`` of the claim lines, or None.
-
-    The counts are a partial aggregate per key; at most ``1 / share`` keys can qualify, so the
-    result is small by construction.
-    """
-    keyed = claims.where(F.col("CONTRACT_SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull())
-    total = claims.count()
-    if total == 0:
-        return None
-    threshold = max(int(total * share), 1)
-    hot = (
-        keyed.groupBy("CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID")
-        .agg(F.count(F.lit(1)).alias("__lines"))
-        .where(F.col("__lines") > threshold)
-        .select(F.col("CONTRACT_SOURCE_SYSTEM").alias("__hot_system"), F.col("CONTRACT_ID").alias("__hot_id"))
-    )
-    rows = hot.limit(int(1 / share) + 1).collect()
-    if not rows:
-        return None
-    return claims.sparkSession.createDataFrame(rows, hot.schema)
-
-
-def match_contracts_split(claims: DataFrame, contracts: DataFrame, how: str = "left") -> DataFrame:
-    """``match_contracts`` with the lines of hot contract keys joined separately.
-
-    Claim lines of hot keys (see :func:`hot_contract_keys`) are joined against a broadcast of just
-    those contracts' lines, so no single task receives a hot key's lines; the other lines take
-    the ordinary join. The broadcast happens only when the hot contracts' lines are counted below
-    ``MAX_BROADCAST_CONTRACT_LINES``; otherwise the ordinary join (with adaptive skew splitting)
-    handles everything. The rows are the same either way.
-    """
-    hot = hot_contract_keys(claims)
-    if hot is None:
-        return match_contracts(claims, contracts, how)
-    hot = F.broadcast(hot)
-    on_claim = (F.col("CONTRACT_SOURCE_SYSTEM") == F.col("__hot_system")) & (F.col("CONTRACT_ID") == F.col("__hot_id"))
-    on_contract = (F.col("SOURCE_SYSTEM") == F.col("__hot_system")) & (F.col("CONTRACT_ID") == F.col("__hot_id"))
-    hot_contracts = contracts.join(hot, on_contract, "left_semi")
-    if hot_contracts.count() > MAX_BROADCAST_CONTRACT_LINES:
-        return match_contracts(claims, contracts, how)
-    hot_claims = claims.join(hot, on_claim, "left_semi")
-    cold_claims = claims.join(hot, on_claim, "left_anti")
-    cold_contracts = contracts.join(hot, on_contract, "left_anti")
-    hot_rows = match_contracts(hot_claims, F.broadcast(hot_contracts), how)
-    cold_rows = match_contracts(cold_claims, cold_contracts, how)
-    return hot_rows.unionByName(cold_rows)

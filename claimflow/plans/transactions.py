@@ -25,7 +25,7 @@ from claimflow.functions.conform import (
 )
 from claimflow.functions.timeparts import timestamp_literal, utc_text
 from claimflow.operators.latest import latest_per_key
-from claimflow.operators.matching import attach_digests, match_contracts, match_contracts_split
+from claimflow.operators.matching import attach_digests, match_contracts
 from claimflow.operators.merge import insert_new_rows, upsert_rows
 from claimflow.plans import DEFAULT_AS_OF
 from claimflow.session import run_dir
@@ -40,18 +40,19 @@ def conform_lines(
     digests: DataFrame,
     as_of,
     keep: list[str] = (),
-    split_hot_keys: bool = True,
+    spread_hot_keys: bool = True,
 ) -> DataFrame:
     """Conformed transaction rows of typed claim lines, plus any claim columns named in ``keep``.
 
     One row per matching (claim line, contract line) pair, one row for an unmatched claim line;
     nothing is deduplicated. ``as_of`` is the load time (a ``Column`` or a datetime). With
-    ``split_hot_keys`` the lines of contracts named by a large share of the claims are joined
-    apart from the rest (see :func:`claimflow.operators.matching.match_contracts_split`).
+    ``spread_hot_keys`` the lines of contracts named by a large share of the claims are joined in
+    several tasks (see :func:`claimflow.operators.matching.match_contracts`).
     """
     system_ts = as_of if not isinstance(as_of, (dt.datetime, str)) else timestamp_literal(as_of)
-    match = match_contracts_split if split_hot_keys else match_contracts
-    joined = match(claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"))
+    joined = match_contracts(
+        claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"), spread_hot_keys=spread_hot_keys
+    )
     joined = attach_digests(joined, digests)
     return joined.select(
         F.lit(CONTRACT_SOURCE_LABEL).alias("CONTRACT_SOURCE_SYSTEM"),
@@ -174,7 +175,8 @@ def replay_files(lines: DataFrame, contracts: DataFrame, digests: DataFrame, tab
     that key; rows with a null ``SOURCE_SYSTEM_ID`` never match and are always inserted. The
     rule is computed for all files in one set-based pass (one join with the stored keys and one
     aggregate per key) instead of one load job per file, so the work does not grow with the
-    number of files and no step waits for the previous one.
+    number of files and no step waits for the previous one. The new rows are written once and
+    reread, as the rule passes over them more than once.
     """
     spark = lines.sparkSession
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("__file_time"))
@@ -183,7 +185,9 @@ def replay_files(lines: DataFrame, contracts: DataFrame, digests: DataFrame, tab
         ordered, contracts, digests, F.col("__file_time"), keep=["file_name", "__file_time"]
     ).withColumn("__file_order", F.struct("claim___file_time", "claim_file_name"))
     stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
-    fresh = insert_new_rows(batch, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS)
+    path = run_dir(spark, "replayed-rows")
+    insert_new_rows(batch, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS).write.parquet(path)
+    fresh = spark.read.parquet(path)
     keyed = fresh.where(F.col("SOURCE_SYSTEM_ID").isNotNull())
     first_file = keyed.groupBy(
         "SOURCE_SYSTEM_ID", "CONTRACT_SOURCE_SYSTEM_ID"

@@ -85,9 +85,9 @@ def stream_silver_load(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One landing per micro-batch: hot keys are bounded by the batch, so no split is needed.
+        # One landing per micro-batch: hot keys are bounded by the batch, so they are not spread.
         rows = conform_lines(
-            landed.typed_claims(batch), contracts, digests, F.current_timestamp(), split_hot_keys=False
+            landed.typed_claims(batch), contracts, digests, F.current_timestamp(), spread_hot_keys=False
         )
         load_batch(rows, transaction_table, commit_id=_batch_tag(batch_id))
 
