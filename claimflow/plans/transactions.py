@@ -83,6 +83,15 @@ def conform_transactions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return conform_lines(claims, contracts, digests, as_of)
 
 
+def conform_csv_files(
+    spark: SparkSession, claims_path: str, contracts_path: str, digests: DataFrame, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Conformed transactions of headered CSV files of claims and contracts."""
+    claims = landed.read_csv_lines(spark, claims_path, schemas.CLAIM_COLUMNS)
+    contracts = landed.read_csv_lines(spark, contracts_path, schemas.CONTRACT_COLUMNS)
+    return conform_lines(landed.typed_claims(claims), landed.typed_contracts(contracts), digests, as_of)
+
+
 def silver_text_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Conformed transactions with business and creation dates written as text (UTC)."""
     rows = conform_transactions(spark, tables_dir, as_of)

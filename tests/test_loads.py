@@ -160,3 +160,17 @@ def test_digest_table_rerun_equals_single_run(spark):
     once = sorted(r["claim_id"] for r in digests.digest_ingest(spark, folder).collect())
     twice = sorted(r["claim_id"] for r in digests.digest_ingest_rerun(spark, folder).collect())
     assert once == twice and len(once) == len(set(once))
+
+
+def test_csv_files_conform_like_landed_lines(spark, scratch_dir):
+    # Made-up lines: reordered columns, a quoted comma, an empty and a missing field, a malformed amount.
+    with open(f"{scratch_dir}/claims.csv", "w") as f:
+        f.write("CLAIM_ID,SOURCE_SYSTEM,CONTRACT_SOURCE_SYSTEM,CONTRACT_ID,DATE_OF_LOSS,AMOUNT,CREATION_DATE\n")
+        f.write('CL_1,"A, B",S,7,14.02.2021,12.5,17.01.2022 14:45\nRX_2,A,S,,,"1,5",\n')
+    with open(f"{scratch_dir}/contracts.csv", "w") as f:
+        f.write("SOURCE_SYSTEM,CONTRACT_ID\nS,7\n")
+    stored = spark.createDataFrame([], schemas.DIGEST_DDL)
+    rows = transactions.conform_csv_files(spark, f"{scratch_dir}/claims.csv", f"{scratch_dir}/contracts.csv", stored)
+    got = {r.SOURCE_SYSTEM_ID: (r.CONTRACT_SOURCE_SYSTEM_ID, r.TRANSACTION_TYPE, r.CONFORMED_VALUE, r.BUSINESS_DATE)
+           for r in rows.collect()}
+    assert got == {"1": (7, "Unknown", 12.5, dt.date(2021, 2, 14)), "2": (None, "Unknown", None, None)}
