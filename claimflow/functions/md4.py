@@ -105,6 +105,13 @@ def _md4_udf(values: pd.Series) -> pd.Series:
     return md4_hex_values(values)
 
 
-def md4_hex(c: str | Column) -> Column:
-    """Column of the MD4 digest (32 lower-case hex characters) of a string column's UTF-8 bytes."""
-    return _md4_udf(F.col(c) if isinstance(c, str) else c)
+# Spark repeats a deterministic function in every filter on its result; this one it runs once.
+_md4_once_udf = F.pandas_udf(md4_hex_values, StringType()).asNondeterministic()
+
+
+def md4_hex(c: str | Column, filtered: bool = False) -> Column:
+    """Column of the MD4 digest (32 lower-case hex characters) of a string column's UTF-8 bytes.
+
+    With ``filtered``, filters on the column use its values instead of digesting again.
+    """
+    return (_md4_once_udf if filtered else _md4_udf)(F.col(c) if isinstance(c, str) else c)

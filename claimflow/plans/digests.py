@@ -66,7 +66,7 @@ def digest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = stored.select(
         "claim_id",
         F.col("digest").alias("stored_digest"),
-        md4_hex("claim_id").alias("computed_digest"),
+        md4_hex("claim_id", filtered=True).alias("computed_digest"),
     )
     return checked.where(~F.lower("stored_digest").eqNullSafe(F.col("computed_digest")))
 
