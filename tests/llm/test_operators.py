@@ -24,6 +24,7 @@ from claimflow.llm import (
     token_files,
     toxicity,
 )
+from claimflow.llm.tokens import Encoder
 
 chance = random.Random(4)
 SCHEMA = "doc_id long, text string, lang string, source string, n int, kept string, start string, label string"
@@ -164,3 +165,15 @@ def test_models_learn_and_score_odd_texts(spark, docs, nothing):
     assert all((quality[k].score > 0.5) == bool(label) for k, _, label in junk)
     assert {row.score for row in quality_model.quality_scores(docs, labelled.select("doc_id", "label").limit(0)).collect()} == {0.5}
     assert toxicity.toxicity_scores(nothing, model).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_tokenizers_ids(name):
+    # Made-up fragments, joined at random to texts with odd white space, signs and control characters.
+    fragments = ["word", " word", "Word.", "it's", "###", "é", "日本", "\n", "  ", "\t", "\xa0", "\x01", "\0", " ", ",", "<|endoftext|>"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(fragments, k=chance.randint(0, 12))) for _ in range(3000)]
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
+    assert list(encoder([None, ""])) == [b"", b""]
