@@ -6,8 +6,8 @@ with a non-null ``Digest`` are tried again, and a key that keeps failing does no
 Its output has the request-log schema, one row per attempt, so the digest records come from
 :func:`claimflow.plans.digests.successful_lookups` exactly as for a recorded log.
 
-Keys are spread over ``partitions`` tasks; each task opens one transport and works through its
-keys, so the number of partitions bounds the load on the service. Requests are side effects: a
+Keys are spread over ``partitions`` tasks; each task opens one transport and looks up ``concurrent``
+keys at a time, so the product of both bounds the load on the service. Requests are side effects: a
 caller writes the log once and reads it back rather than recomputing it (a retried task sends its
 keys again, which the service must tolerate).
 """
@@ -21,6 +21,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -75,32 +76,43 @@ def form_encode(value: str) -> str:
     return urllib.parse.quote_plus(value, safe="*")
 
 
+def _fetch_key(value: str, base_url: str, transport: Transport, attempts: int, timeout: float) -> list[tuple]:
+    """One row per attempt, up to the first usable answer."""
+    url, rows = f"{base_url}?value={form_encode(value)}", []
+    for attempt in range(1, attempts + 1):
+        started = pd.Timestamp.now(tz="UTC")
+        clock = time.monotonic()
+        try:
+            status, body, error = transport(url, timeout)
+        except Exception as e:  # a transport failure is a failed attempt, not a failed job
+            status, body, error = None, None, f"{type(e).__name__}: {e}"
+        elapsed = int(round((time.monotonic() - clock) * 1000))
+        ok = usable(status, body)
+        if not ok and error is None and status == 200:
+            error = "response is not valid JSON"
+        rows.append((value, url, attempt, status, body, None if ok else error, started, elapsed))
+        if ok:
+            break
+    return rows
+
+
 def _fetch_partition(
-    batches: Iterator[pd.DataFrame], key: str, base_url: str, transport_factory, attempts: int, timeout: float
+    batches: Iterator[pd.DataFrame],
+    key: str,
+    base_url: str,
+    transport_factory,
+    attempts: int,
+    timeout: float,
+    concurrent: int,
 ) -> Iterator[pd.DataFrame]:
     transport = transport_factory()
-    for batch in batches:
-        rows = []
-        for value in batch[key]:
-            url = f"{base_url}?value={form_encode(value)}"
-            for attempt in range(1, attempts + 1):
-                started = pd.Timestamp.now(tz="UTC")
-                clock = time.monotonic()
-                try:
-                    status, body, error = transport(url, timeout)
-                except Exception as e:  # a transport failure is a failed attempt, not a failed job
-                    status, body, error = None, None, f"{type(e).__name__}: {e}"
-                elapsed = int(round((time.monotonic() - clock) * 1000))
-                ok = usable(status, body)
-                if not ok and error is None and status == 200:
-                    error = "response is not valid JSON"
-                rows.append((value, url, attempt, status, body, None if ok else error, started, elapsed))
-                if ok:
-                    break
-        yield pd.DataFrame(
-            rows,
-            columns=["claim_id", "url", "attempt", "http_status", "body", "error", "requested_at", "elapsed_ms"],
-        ).astype({"attempt": "int32", "http_status": "Int32", "elapsed_ms": "int32"})
+    with ThreadPoolExecutor(concurrent) as pool:
+        for batch in batches:
+            found = pool.map(lambda value: _fetch_key(value, base_url, transport, attempts, timeout), batch[key])
+            yield pd.DataFrame(
+                [row for rows in found for row in rows],
+                columns=["claim_id", "url", "attempt", "http_status", "body", "error", "requested_at", "elapsed_ms"],
+            ).astype({"attempt": "int32", "http_status": "Int32", "elapsed_ms": "int32"})
 
 
 def fetch_attempts(
@@ -110,15 +122,17 @@ def fetch_attempts(
     transport_factory: Callable[[], Transport] = http_transport,
     attempts: int = 3,
     timeout: float = 10.0,
-    partitions: int | None = None,
+    partitions: int = 16,
+    concurrent: int = 4,
 ) -> DataFrame:
-    """Request log (one row per attempt) of looking up every non-null value of ``key``."""
-    spread = keys.where(F.col(key).isNotNull()).select(key)
-    if partitions:
-        spread = spread.repartition(partitions, key)
+    """Request log (one row per attempt) of looking up every non-null value of ``key``.
+
+    Transports are called from ``concurrent`` threads at a time.
+    """
+    spread = keys.where(F.col(key).isNotNull()).select(key).repartition(partitions, key)
 
     def run(batches):
-        return _fetch_partition(batches, key, base_url, transport_factory, attempts, timeout)
+        return _fetch_partition(batches, key, base_url, transport_factory, attempts, timeout, concurrent)
 
     log = spread.mapInPandas(run, ATTEMPT_DDL)
     return log.select(F.monotonically_increasing_id().alias("request_id"), *log.columns).select(

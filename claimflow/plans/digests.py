@@ -309,7 +309,7 @@ def enrich_from_service(
     base_url: str = DEFAULT_BASE_URL,
     attempts: int = 3,
     timeout: float = 10.0,
-    partitions: int | None = None,
+    partitions: int = 16,
 ) -> DataFrame:
     """Look up a digest for every distinct claim id and keep the successful responses.
 

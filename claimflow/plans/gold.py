@@ -26,7 +26,23 @@ DEFAULT_RUN_DATE = DEFAULT_AS_OF.date()
 def _qualified(spark: SparkSession, p: str) -> str:
     path = spark._jvm.org.apache.hadoop.fs.Path(p)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().normalize().toString().rstrip("/")
+    uri = fs.makeQualified(path).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
+
+
+def source_roots(rows: DataFrame) -> list[str]:
+    """The files and folders that ``rows`` were asked to be read from, however many files they hold.
+
+    For rows of other sources than files, every file that Spark knows of.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            return list(rows.inputFiles())
+        paths = leaf.relation().location().rootPaths()
+        roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
 
 
 def publish(silver: DataFrame, target: str, run_date, source_paths: list[str] = ()) -> None:
@@ -37,7 +53,7 @@ def publish(silver: DataFrame, target: str, run_date, source_paths: list[str] =
     """
     spark = silver.sparkSession
     dest = _qualified(spark, target)
-    for src in list(source_paths) + list(silver.inputFiles()):
+    for src in list(source_paths) + source_roots(silver):
         source = _qualified(spark, src)
         if source == dest or source.startswith(dest + "/") or dest.startswith(source + "/"):
             raise ValueError(f"refusing to publish onto the table being read: {target}")

@@ -186,8 +186,7 @@ def merge_key_collisions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     """Transaction merge keys produced by several distinct claim ids (later ones would be dropped)."""
     claims = landed.read_typed_claims(spark, tables_dir)
     contracts = landed.read_typed_contracts(spark, tables_dir)
-    digests = landed.digest_store(spark, tables_dir)
-    rows = conform_lines(claims, contracts, digests, as_of, keep=["CLAIM_ID"])
+    rows = conform_lines(claims, contracts, None, as_of, keep=["CLAIM_ID"])
     grouped = (
         rows.where(F.col("SOURCE_SYSTEM_ID").isNotNull())
         .groupBy("SOURCE_SYSTEM_ID", "CONTRACT_SOURCE_SYSTEM_ID")
@@ -204,10 +203,9 @@ def late_contract_reinserts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     """Claims stored without a contract whose contract has since arrived (a second insert)."""
     claims = landed.read_typed_claims(spark, tables_dir)
     contracts = landed.read_typed_contracts(spark, tables_dir)
-    digests = landed.digest_store(spark, tables_dir)
     stored = landed.silver_transactions(spark, tables_dir).where(F.col("SOURCE_SYSTEM_ID").isNotNull())
     batch = (
-        conform_lines(claims, contracts, digests, as_of)
+        conform_lines(claims, contracts, None, as_of)
         .where(F.col("SOURCE_SYSTEM_ID").isNotNull() & F.col("CONTRACT_SOURCE_SYSTEM_ID").isNotNull())
         .groupBy("SOURCE_SYSTEM_ID", "CONTRACT_SOURCE_SYSTEM_ID")
         .agg(F.count(F.lit(1)).alias("batch_rows"))

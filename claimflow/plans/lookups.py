@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.lookups import outcome, parse_body
+from claimflow.functions.timeparts import utc_date
+from claimflow.plans.digests import PENDING_DIGEST_IDS_SQL, pending_digest_ids
 from claimflow.sources import landed
 
 
@@ -52,6 +54,21 @@ def lookup_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     )
 
 
+def digest_backfill_plan(spark: SparkSession, tables_dir: str, most_attempts: int = 3) -> DataFrame:
+    """Per month of first landing: ids without a digest, and the lookup attempts that they need.
+
+    An id needs as many attempts as it took in the log; one without a success there needs the most.
+    """
+    log = lookup_outcomes(spark, tables_dir).select(F.col("claim_id").alias("logged_id"), "success_attempt")
+    pending = pending_digest_ids(spark, tables_dir)
+    planned = pending.join(log, F.col("CLAIM_ID") == F.col("logged_id"), "left")
+    return planned.groupBy(F.trunc(utc_date("first_received"), "month").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("pending_ids"),
+        F.count("logged_id").alias("logged_ids"),
+        F.sum(F.coalesce("success_attempt", F.lit(most_attempts))).alias("attempts_needed"),
+    )
+
+
 # Expected-result SQL (DuckDB): the outcome of every attempt, and the reports built on it.
 CLASSIFIED_ATTEMPTS_SQL = """
 SELECT *, CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status <> 200 THEN 'http_error'
@@ -72,3 +89,10 @@ SELECT claim_id, count(*) AS attempts, bool_or(outcome = 'ok') AS succeeded,
   CAST(sum(elapsed_ms) AS BIGINT) AS total_elapsed_ms
 FROM ({CLASSIFIED_ATTEMPTS_SQL}) GROUP BY claim_id
 """
+
+DIGEST_BACKFILL_PLAN_SQL = f"""
+WITH p AS ({PENDING_DIGEST_IDS_SQL}), o AS ({LOOKUP_OUTCOMES_SQL})
+SELECT CAST(date_trunc('month', timezone('UTC', first_received)) AS DATE) AS landing_month, count(*) AS pending_ids,
+  count(o.claim_id) AS logged_ids, CAST(sum(coalesce(success_attempt, 3)) AS BIGINT) AS attempts_needed
+FROM p LEFT JOIN o ON p.CLAIM_ID = o.claim_id GROUP BY ALL
+"""

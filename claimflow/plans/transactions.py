@@ -37,7 +37,7 @@ NULL_SAFE_KEYS = ["CONTRACT_SOURCE_SYSTEM_ID"]
 def conform_lines(
     claims: DataFrame,
     contracts: DataFrame,
-    digests: DataFrame,
+    digests: DataFrame | None,
     as_of,
     keep: list[str] = (),
     spread_hot_keys: bool = True,
@@ -45,7 +45,7 @@ def conform_lines(
     """Conformed transaction rows of typed claim lines, plus any claim columns named in ``keep``.
 
     One row per matching (claim line, contract line) pair, one row for an unmatched claim line;
-    nothing is deduplicated. ``as_of`` is the load time (a ``Column`` or a datetime). With
+    nothing is deduplicated. Without ``digests`` no digest is looked up and ``NSE_ID`` is null. ``as_of`` is the load time (a ``Column`` or a datetime). With
     ``spread_hot_keys`` the lines of contracts named by a large share of the claims are joined in
     several tasks (see :func:`claimflow.operators.matching.match_contracts`).
     """
@@ -53,7 +53,7 @@ def conform_lines(
     joined = match_contracts(
         claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"), spread_hot_keys=spread_hot_keys
     )
-    joined = attach_digests(joined, digests)
+    joined = joined.withColumn("NSE_ID", F.lit(None).cast("string")) if digests is None else attach_digests(joined, digests)
     return joined.select(
         F.lit(CONTRACT_SOURCE_LABEL).alias("CONTRACT_SOURCE_SYSTEM"),
         F.col("MATCHED_CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),

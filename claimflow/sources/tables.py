@@ -129,8 +129,9 @@ def replace_rows(df: DataFrame, path: str) -> str:
 
 
 def create_from(df: DataFrame, path: str) -> str:
-    """Start a table from existing rows, e.g. when taking over a table stored elsewhere."""
-    return _write(df, path, "base")
+    """Start a table from existing rows, e.g. when taking over a table stored elsewhere. The rows are
+    copied as their files are split, without a shuffle."""
+    return _write(df, path, "base", files_hint=False)
 
 
 @dataclass

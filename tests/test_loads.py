@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from claimflow import schemas
 from claimflow.operators.merge import insert_new_rows, upsert_rows
 from claimflow.operators.ranking import top_ranked_values
-from claimflow.plans import digests, gold, quality, transactions
+from claimflow.plans import digests, gold, quality, repairs, transactions
 from claimflow.plans.digests import ingest_digests
 from claimflow.sources import landed, tables
+from claimflow.streaming import jobs
+from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
 AS_OF = dt.datetime(2024, 3, 15, 12, 0, tzinfo=dt.timezone.utc)
@@ -131,6 +133,8 @@ def test_publish_keeps_only_last_date_and_refuses_own_source(spark, scratch_dir)
     gold.publish(landed.silver_transactions(spark, folder), target, dt.date(2024, 1, 1))
     with pytest.raises(ValueError):
         gold.publish(gold.read_gold(spark, target), target, dt.date(2024, 1, 2))
+    with pytest.raises(ValueError):
+        gold.publish(gold.read_gold(spark, f"{target}/year=2024"), f"file:{target}", dt.date(2024, 1, 2))
     check = gold.silver_gold_reconcile(spark, folder).first()
     assert check["matches"] and check["silver_rows"] == check["gold_rows"]
 
@@ -174,3 +178,26 @@ def test_csv_files_conform_like_landed_lines(spark, scratch_dir):
     got = {r.SOURCE_SYSTEM_ID: (r.CONTRACT_SOURCE_SYSTEM_ID, r.TRANSACTION_TYPE, r.CONFORMED_VALUE, r.BUSINESS_DATE)
            for r in rows.collect()}
     assert got == {"1": (7, "Unknown", 12.5, dt.date(2021, 2, 14)), "2": (None, "Unknown", None, None)}
+
+
+def test_repairs_change_nothing_the_second_time(spark):
+    folder = data_dir("odd")
+    stored = landed.silver_transactions(spark, folder)
+    conformed = transactions.conform_transactions(spark, folder)
+    digest_rows = landed.digest_store(spark, folder)
+    for repair, found in [(repairs.relink_contracts, conformed), (repairs.backfill_digests, digest_rows)]:
+        once = repair(stored, found)
+        assert rows_of_spark(repair(once, found)) == rows_of_spark(once)
+        assert once.count() == stored.count()
+
+
+def test_stopped_stream_goes_on_where_it_was(spark, scratch_dir):
+    lines = landed.claim_rows(spark, data_dir("sf0.001")).where("CLAIM_ID IS NOT NULL").limit(60).collect()
+    schema = schemas.schema(schemas.RAW_CLAIM_DDL)
+    for i in range(3):
+        spark.createDataFrame(lines[20 * i : 20 * i + 20], schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        if i != 1:  # the second landing waits while the stream is down
+            table = jobs.stream_digest_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/digests", f"{scratch_dir}/progress")
+    ids = {line.CLAIM_ID for line in lines}
+    assert sorted(row.claim_id for row in table.collect()) == sorted(ids)
+    assert len(tables.current_files(spark, f"{scratch_dir}/digests")) <= 3
