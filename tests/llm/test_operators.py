@@ -71,6 +71,21 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_duplicates_link_beside_the_typical_member(spark):
+    # Made-up texts: edited copies that only their original links; some have a footer that others share.
+    original, footer = words(240).split(), words(8)
+    texts = [" ".join(original)]
+    for k in range(300):
+        copy = list(original)
+        for at in (chance.randrange(5, 110), chance.randrange(125, 230)):
+            copy[at : at + 5] = words(5).split()
+        texts.append(" ".join(copy) + (f" {footer}" if k % 3 == 0 else ""))
+    texts += [f"{words(30)} {footer}" for _ in range(600)]
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert sum(found[k].component_id != 0 for k in range(301)) == 0
+    assert all(found[k].kept for k in range(301, 901))
+
+
 def test_repeated_strings_match_brute_force(docs, nothing):
     length, seen = 400, Counter()
     data = {k: (text or "").encode() for k, text in enumerate(TEXTS)}
