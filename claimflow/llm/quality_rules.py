@@ -3,7 +3,8 @@
 For each language and source, the minimum-covariance-determinant estimate is the mean and covariance of
 the ``CORE`` share of documents that lie closest together. It is found from two starts by concentration
 steps: keep the closest share, estimate anew. Documents far from it by Mahalanobis distance
-are rejected. Everything is a DataFrame expression.
+are rejected. Groups too small for a covariance of their own keep their own centre and take their
+language's covariance. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS, MAX_REPEATED = 20, 30
 CORE, STEPS = 0.75, 2
-#: Groups of fewer documents are judged together.
-SMALLEST = 100
+#: Groups of fewer documents take the covariance of their language.
+SMALLEST = 20
 VECTOR = ("length", "word_length", "symbols", "lines")
 #: Least standard deviations: most documents have no symbols or repeated lines at all.
 FLOORS = (0.3, 0.1, 0.1, 0.5)
-#: The median of the squared distance for four normal values, and its 99.99 % quantile.
-MEDIAN, CUTOFF = 3.357, 23.51
+#: The median of the squared distance for four normal values, and the share of them that may be rejected.
+MEDIAN, RARE = 3.357, 1e-4
 
 
 def bound(value: Column, use: Callable[..., Column]) -> Column:
@@ -106,6 +107,35 @@ def concentrated(rows: DataFrame, found: DataFrame) -> DataFrame:
     return found
 
 
+def cutoff(n: Column) -> Column:
+    """The squared distance that a ``RARE`` share of normal rows exceeds, if the closest share of n rows
+    gave the estimate: 23.5 for many rows, and more for few, whose covariance is uncertain."""
+    n = F.greatest(CORE * n, F.lit(len(VECTOR) + 2.0))
+    half, x = (n - len(VECTOR)) / 2, F.lit(0.5)
+    for _ in range(6):  # the F distribution's tail for four values, solved by repeated substitution
+        x = F.pow(RARE / (1 + half * (1 - x)), 1 / half)
+    return 2 * (n * n - 1) / (n * (n - len(VECTOR))) * half * (1 - x) / x
+
+
+def centred(rows: DataFrame) -> DataFrame:
+    """``rows`` around their group's medians, with ``grp`` as the group whose covariance judges them.
+
+    Rows of large groups also stand in their language's group, with a false ``asked``, if a small
+    group needs it.
+    """
+    # Lower and upper median: their mean is the centre of two rows, too.
+    middles = [((F.percentile_approx(x, 0.5, 1000) - F.percentile_approx(-F.col(x), 0.5, 1000)) / 2).alias(f"mid_{x}") for x in VECTOR]
+    language = F.concat(F.lit("language "), F.coalesce(F.get_json_object("grp", "$.lang"), F.lit("")))
+    groups = stored(rows.groupBy("grp").agg(F.count("*").alias("n"), *middles).withColumn("language", language), "centres")
+    needed = groups.groupBy("language").agg((F.min("n") < SMALLEST).alias("needed"))
+    own, shared = (F.struct(F.col(x).alias("grp"), asked.alias("asked")) for x, asked in (("grp", F.lit(True)), ("language", F.col("n") < SMALLEST)))
+    places = F.when(F.col("n") < SMALLEST, F.array(shared)).when(F.col("needed"), F.array(own, shared)).otherwise(F.array(own))
+    groups = groups.join(needed, "language").withColumn("places", places).drop("language", "n", "needed")
+    moved = [(F.col(x) - F.col(f"mid_{x}")).alias(x) for x in VECTOR]
+    kept = [x for x in rows.columns if x not in ("grp", *VECTOR)]
+    return rows.join(groups, "grp").select(F.explode("places").alias("place"), *kept, *moved).select("place.*", *kept, *VECTOR)
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept).
 
@@ -117,9 +147,8 @@ def judged(docs: DataFrame) -> DataFrame:
     words = F.greatest("n_words", F.lit(1))
     vector = (F.log1p("n_words"), F.log1p(F.col("word_chars") / words), F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))), F.log1p("n_dup_lines"))
     passed = base.where("not base_failed")
-    large = passed.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") >= SMALLEST).select("grp", F.lit(True).alias("large"))
-    rows = passed.join(large, "grp", "left").withColumn("grp", F.when(F.col("large"), F.col("grp")).otherwise("others"))
-    rows = stored(rows.select("doc_id", "grp", *base.columns[2:], *(x.alias(name) for x, name in zip(vector, VECTOR))), "vectors")
+    passed = passed.select("doc_id", "grp", *base.columns[2:], *(x.alias(name) for x, name in zip(vector, VECTOR)))
+    rows = stored(centred(passed), "vectors")
 
     # One start is the whole group, the other its middle half by length.
     middle = rows.groupBy("grp").agg(F.percentile_approx("length", [0.25, 0.75], 1000).alias("q"))
@@ -130,8 +159,9 @@ def judged(docs: DataFrame) -> DataFrame:
 
     far = stored(distances(rows, best), "distances")
     # The closest share spreads less than the group does; the median distance says by how much.
-    scale = far.groupBy("grp").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    verdict = far.join(scale, "grp").withColumn("kept", F.col("distance") <= CUTOFF * F.col("scale"))
+    scale = F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0))
+    limits = far.groupBy("grp").agg((scale * cutoff(F.count("*"))).alias("limit"))
+    verdict = far.where("asked").join(limits, "grp").withColumn("kept", F.col("distance") <= F.col("limit"))
     columns = ["doc_id", *base.columns[2:]]
     return verdict.select(*columns, "kept").union(base.where("base_failed").select(*columns, F.lit(False).alias("kept")))
 

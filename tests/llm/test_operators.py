@@ -159,6 +159,18 @@ def test_quality_rules(docs, nothing):
     assert quality_rules.judged(nothing).count() == 0
 
 
+def test_small_groups_are_judged_by_their_own_kind(spark):
+    # Made-up texts: sources of 60 and 8 documents with long words, beside 360 with short ones.
+    def text(letters):
+        return " ".join("".join(chance.choices("abcdefgh", k=letters + chance.randint(-1, 1))) for _ in range(chance.randint(40, 90)))
+
+    sources = [f"short {k % 4}" for k in range(360)] + ["long"] * 60 + ["few"] * 8 + ["long", "few"]
+    letters = [5] * 360 + [18] * 68 + [400] * 2
+    rows = [(k, text(n), "en", source) for k, (n, source) in enumerate(zip(letters, sources))]
+    found = by_id(quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [k for k, row in sorted(found.items()) if not row.kept] == [428, 429]
+
+
 def test_models_learn_and_score_odd_texts(spark, docs, nothing):
     rows = [(100 + k, words(40) + (" zyxwvut " if k % 2 else " ") + words(20), ("xx", "yy")[k % 2], k % 2) for k in range(200)]
     taught = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
