@@ -38,13 +38,13 @@ def shingles(text: Column) -> Column:
 
 def fingerprint(keys: list[str], frame: DataFrame) -> DataFrame:
     """64-bit SimHash of the ``shingle`` rows of each key; repeated shingles weigh more."""
-    # Each sum counts four bits at once, in lanes of sixteen.
-    lane = F.lit(0x0001000100010001)
-    sums = [F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(lane)).alias(f"s{k}") for k in range(16)]
+    # Each sum counts two bits at once, in lanes of 32.
+    lane = F.lit(0x0000000100000001)
+    sums = [F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(lane)).alias(f"s{k}") for k in range(32)]
     counted = frame.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
     bits = [
-        F.when(F.shiftrightunsigned(f"s{k}", 16 * q).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k + 16 * q)).otherwise(F.lit(0).cast("long"))
-        for k in range(16) for q in range(4)
+        F.when(F.shiftrightunsigned(f"s{k}", 32 * q).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k + 32 * q)).otherwise(F.lit(0).cast("long"))
+        for k in range(32) for q in range(2)
     ]
     return counted.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
 

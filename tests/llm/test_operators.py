@@ -114,6 +114,11 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_fingerprints_of_very_long_items(spark):
+    rows = spark.range(70_000).selectExpr("1L AS item_id", "-1L AS shingle")
+    assert [row.print for row in decontamination.fingerprint(["item_id"], rows).collect()] == [-1]
+
+
 def test_repeated_sentences_keep_the_first(spark, nothing):
     passage = f"{words(12)}. {words(14)}! {words(11)}."
     rows = [(1, f"{words(9)}. {passage} {words(9)}."), (2, f"{words(8)}.\n{passage}\n{words(30)}."), (3, None), (4, "")]
