@@ -21,7 +21,7 @@ from claimflow.llm.storage import stored
 from claimflow.llm.texts import LOWER, byte_chunks, map_batches, mixed, prefix_hash, span_hash
 
 #: A task adds up the counts of about so many bytes before it sends them on.
-COUNTED_BYTES = 1 << 24
+COUNTED_BYTES = 1 << 23
 #: Bits of the filter of frequent pairs, which has this size for any corpus.
 FILTER_BITS = 1 << 26
 BREAK = np.zeros(256, bool)
@@ -37,14 +37,16 @@ class Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         data = LOWER[data]
-        inside, edge = INSIDE[data], np.zeros(len(data) + 1, np.int64)
-        np.add.at(edge, offsets, 1)
-        ahead = np.r_[False, inside[:-1]]
-        starts = np.flatnonzero(inside & (~ahead | (edge[:-1] > 0)))
-        sizes = np.diff(np.r_[0, np.cumsum(inside)][np.r_[starts, len(data)]])
-        piece = np.cumsum(BREAK[data] + edge[:-1])[starts]
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1], edge = INSIDE[data], np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
+        starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
+        sizes = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1 - starts
+        breaks = np.flatnonzero(BREAK[data])
+        piece = np.searchsorted(breaks, starts) + np.searchsorted(offsets, starts, "right")
         at = np.r_[0, np.cumsum(sizes)]
-        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(at.tobytes()), pa.py_buffer(data[inside].tobytes()))
+        letters = data[inside[1:-1]]
+        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(at), pa.py_buffer(letters))
         words = words.dictionary_encode()
         self.known, self.codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
         self.joined = piece[1:] == piece[:-1]
