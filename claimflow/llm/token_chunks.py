@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.storage import stored, with_ids
-from claimflow.llm.texts import byte_chunks, map_batches, prefix_hash, span_hash, texts_only
+from claimflow.llm.texts import SYMBOLS, byte_chunks, map_batches, texts_only
 from claimflow.llm.tokens import Encoder, encoder
 
 #: Bytes that decide whether a text is cut after them.
@@ -34,10 +34,10 @@ CLOSEST = 256
 
 def cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
     """Where each text is cut, with both ends; never within a character."""
-    places = np.arange(WINDOW, len(data))
-    if len(places):
-        found = span_hash(prefix_hash(data), places - WINDOW, places) % np.uint64(SPACING) == 0
-        places = places[found & (data[places] & 0xC0 != 0x80)]
+    sums = np.cumsum((SYMBOLS >> np.uint64(32)).astype(np.uint32)[data], dtype=np.uint32)
+    # The sum over the window is as good as random, so it's this small once in SPACING places.
+    places = np.flatnonzero(sums[WINDOW:-1] - sums[: -WINDOW - 1] < (1 << 32) // SPACING) + WINDOW + 1
+    places = places[data[places] & 0xC0 != 0x80]
     for first, last in pairwise(offsets.tolist()):
         kept = [first]
         for place in places[np.searchsorted(places, first + WINDOW) : np.searchsorted(places, last)].tolist():
@@ -133,15 +133,18 @@ def taken_over(chunk: dict, size: int) -> Stretch | None:
     return Stretch(start + first[0], start + last[0], ids[first[1] : last[1]], head, tail)
 
 
-def with_stretches(text: bytes, stretches: list[Stretch], encode: Encoder, sizes: np.ndarray) -> np.ndarray:
-    """The ids of ``text``, taken over where possible."""
+def gaps(size: int, stretches: list[Stretch], sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """What is encoded again of a text of ``size`` bytes, with a word of the stretch on either side."""
+    at = 0
+    for stretch in stretches:
+        yield at, stretch.start + int(sizes[stretch.head].sum())
+        at = stretch.stop - int(sizes[stretch.tail].sum())
+    yield at, size
+
+
+def joined(text: bytes, stretches: list[Stretch], joins: list[np.ndarray], encode: Encoder, sizes: np.ndarray) -> np.ndarray:
+    """The ids of ``text`` from its stretches and the ``joins`` around them; without those that don't agree."""
     while True:
-        gaps, at, tail = [], 0, 0
-        for stretch in stretches:
-            gaps.append((at - tail, stretch.start + int(sizes[stretch.head].sum())))
-            at, tail = stretch.stop, int(sizes[stretch.tail].sum())
-        gaps.append((at - tail, len(text)))
-        joins = [np.frombuffer(ids, "<u4") for ids in encode(text[a:b].decode() for a, b in gaps)]
         wrong, parts = set(), []
         for k, join in enumerate(joins):
             left = stretches[k - 1].tail if k else join[:0]
@@ -156,11 +159,21 @@ def with_stretches(text: bytes, stretches: list[Stretch], encode: Encoder, sizes
         if not wrong:
             return np.concatenate(parts)
         stretches = [stretch for k, stretch in enumerate(stretches) if k not in wrong]
+        again = encode(text[a:b].decode() for a, b in gaps(len(text), stretches, sizes))
+        joins = [np.frombuffer(ids, "<u4") for ids in again]
+
+
+def same_ids(doc_ids: list, ids: Iterator[np.ndarray], tokenizer: str) -> dict:
+    return {"doc_id": doc_ids, "ids": [x.astype(np.int32) for x in ids]}
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, then: Callable[..., dict] = same_ids, schema: str = "doc_id long, ids array<int>"
+) -> DataFrame:
     """(doc_id, ids) of all texts, by the byte-level ``tokenizer`` file, without special tokens around them.
 
+    ``then`` can make other columns of the ids in the same task, as ``schema`` says.
+
     Null and empty texts have no ids. Rows that repeat a doc_id each keep their own ids, whether or not their texts
     differ. Columns other than doc_id and text are ignored.
     """
@@ -187,23 +200,33 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     codes = stored(map_batches(owners, encode_chunks, "name binary, ids binary, edges array<int>"), "codes")
 
     def encode_all(batch: pa.RecordBatch) -> Iterator[dict]:
-        encode, ids = encoder(tokenizer), []
-        for found in encode(text.as_py() for text in batch["text"]):
-            ids.append(np.frombuffer(found, "<u4").astype(np.int32))
-        yield {"doc_id": batch["doc_id"], "ids": ids}
+        ids = encoder(tokenizer)(text.as_py() for text in batch["text"])
+        yield then(batch["doc_id"].to_pylist(), (np.frombuffer(x, "<u4") for x in ids), tokenizer)
 
     def repair(batch: pa.RecordBatch) -> Iterator[dict]:
         encode, sizes = encoder(tokenizer), np.array([*map(len, table_of(tokenizer))])
-        for doc_id, text, chunks in zip(batch["doc_id"], batch["text"], batch["chunks"]):
-            text = (text.as_py() or "").encode()
-            chunks = sorted(chunks.as_py() or [], key=lambda chunk: chunk["start"])
-            stretches = [s for chunk in chunks if (s := taken_over(chunk, len(text)))]
-            yield {"doc_id": [doc_id.as_py()], "ids": [with_stretches(text, stretches, encode, sizes).astype(np.int32)]}
+        texts = [(text.as_py() or "").encode() for text in batch["text"]]
+
+        def stretches() -> Iterator[list[Stretch]]:
+            for text, chunks in zip(texts, batch["chunks"]):
+                chunks = sorted(chunks.as_py() or [], key=lambda chunk: chunk["start"])
+                yield [s for chunk in chunks if (s := taken_over(chunk, len(text)))]
+
+        # The gaps of all texts are encoded together, which is faster.
+        again = encode(text[a:b].decode() for text, some in zip(texts, stretches()) for a, b in gaps(len(text), some, sizes))
+        joins = (np.frombuffer(ids, "<u4") for ids in again)
+        ids = (
+            joined(text, some, [*islice(joins, len(some) + 1)], encode, sizes) for text, some in zip(texts, stretches())
+        )
+        yield then(batch["doc_id"].to_pylist(), ids, tokenizer)
 
     known = uses.join(codes, "name").groupBy(*row).agg(F.collect_list(F.struct("start", "stop", "ids", "edges")).alias("chunks"))
-    result = "doc_id long, ids array<int>"
-    alone = map_batches(with_ids(docs, uses, "left_anti").select("doc_id", "text"), encode_all, result)
-    return alone.union(map_batches(texts.join(known, row, "left").select("doc_id", "text", "chunks"), repair, result))
+    alone = map_batches(with_ids(docs, uses, "left_anti").select("doc_id", "text"), encode_all, schema)
+    return alone.union(map_batches(texts.join(known, row, "left").select("doc_id", "text", "chunks"), repair, schema))
+
+
+def decoded(ids: list[int], table: list[bytes]) -> str:
+    return b"".join(map(table.__getitem__, ids)).decode(errors="replace")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -212,18 +235,30 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         table = table_of(tokenizer)
-        texts = [b"".join(map(table.__getitem__, ids.values.tolist())) if ids.values else b"" for ids in batch["ids"]]
-        yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": [text.decode(errors="replace") for text in texts]}
+        texts = [decoded(ids.as_py() or [], table) for ids in batch["ids"]]
+        yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
     return map_batches(encoded, work, "doc_id long, ids array<int>, text string")
 
 
+def digests(doc_ids: list, ids: Iterator[np.ndarray], tokenizer: str) -> dict:
+    """Digests of each text's ids and of what they decode to."""
+    table, rows = table_of(tokenizer), []
+    numbers = [str(k) for k in range(len(table))]
+    for tokens in ids:
+        tokens = tokens.tolist()
+        written = ",".join(map(numbers.__getitem__, tokens)).encode(), decoded(tokens, table).encode()
+        rows.append((len(tokens), *(hashlib.sha256(text).hexdigest() for text in written)))
+    return {"doc_id": doc_ids} | dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), zip(*rows))) if rows else {
+        "doc_id": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []
+    }
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Digests of every document's token ids and of the text that they decode to."""
+    """How many token ids every document has, and digests of these and of the text that they decode to.
+
+    ``tokenizer`` is a tokenizers file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    both = decode_ids(encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer), tokenizer)
-    return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer, digests, schema)

@@ -1,12 +1,14 @@
 """Token ids by shared chunks against the library's own encoding of each whole text."""
 
+import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimflow.llm.token_chunks import Stretch, decode_ids, encode_texts, taken_over, token_round_trip, with_stretches
+from claimflow.llm.token_chunks import Stretch, decode_ids, encode_texts, gaps, joined, table_of, taken_over, token_round_trip
 from claimflow.llm.tokens import encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -53,14 +55,20 @@ def test_decodes_any_ids_as_the_library_does(spark):
 
 
 def test_a_stretch_that_does_not_agree_is_encoded_again():
-    encode, text = encoder(PATH), b"some words and then a few more words"
+    encode, text, sizes = encoder(PATH), b"some words and then a few more words", np.array([*map(len, table_of(PATH))])
     right = Tokenizer.from_file(PATH).encode(text.decode(), add_special_tokens=False).ids
-    import numpy as np
-
-    from claimflow.llm.token_chunks import table_of
-
-    sizes = np.array([*map(len, table_of(PATH))])
     wrong = np.array([ord("x") - 33] * 2)
     stretch = Stretch(10, 20, wrong, wrong[:1], wrong[:1])
-    assert with_stretches(text, [stretch], encode, sizes).tolist() == right
+    joins = [np.frombuffer(ids, "<u4") for ids in encode(text[a:b].decode() for a, b in gaps(len(text), [stretch], sizes))]
+    assert joined(text, [stretch], joins, encode, sizes).tolist() == right
     assert taken_over({"ids": b"", "start": 3, "stop": 9, "edges": []}, 40) is None
+
+
+def test_round_trip_of_a_table(spark, rows, scratch_dir):
+    docs = spark.createDataFrame(rows[:9], "doc_id long, text string, version int, ids string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for row in token_round_trip(spark, scratch_dir, PATH).collect():
+        text = rows[row.doc_id][1] or ""
+        ids = Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
+        written = ",".join(map(str, ids)), text
+        assert tuple(row)[1:] == (len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in written))
