@@ -61,10 +61,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, percent: int = 80) -> D
     """(doc_id, item_id, similarity, first_word): each document's best window for each item in it.
 
     Similarity is the multiset Jaccard similarity of five-word shingles, ``percent`` or more. Null and
-    empty texts, and texts or items under five words, match nothing. Repeated doc_ids are searched
-    as one text each and listed once. Other columns are ignored.
+    empty texts, and texts or items under five words, match nothing. Rows that repeat a
+    doc_id are all searched, and the best window of them is listed. Rows without a doc_id and other columns are ignored.
     """
-    docs = texts_only(docs)
+    # Within this function a text's id has a hash of the text, so that rows which share a doc_id stay apart.
+    docs = texts_only(docs).where("doc_id is not null")
+    docs = docs.select(F.struct("doc_id", F.hash("text").alias("version")).alias("doc_id"), "text")
     items = items.select("item_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle"))
     items = stored(items, "items")
     sizes = items.groupBy("item_id").agg(F.count("*").alias("size"))
@@ -98,7 +100,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, percent: int = 80) -> D
     )
     similarity = F.col("common") / (F.col("held") + F.col("size") - F.col("common"))
     best = pairs.where(100 * F.col("common") >= percent * (F.col("held") + F.col("size") - F.col("common")))
-    best = best.groupBy("doc_id", "item_id").agg(F.max(F.struct(similarity, -F.col("start"))).alias("best"))
+    best = best.groupBy("doc_id.doc_id", "item_id").agg(F.max(F.struct(similarity, -F.col("start"))).alias("best"))
     return best.select("doc_id", "item_id", F.col("best.col1").alias("similarity"), (-F.col("best.col2")).alias("first_word"))
 
 

@@ -23,7 +23,13 @@ from claimflow.llm.texts import byte_chunks, map_batches, mixed, prefix_hash, sp
 #: So many neighbouring strings share a name in each round after the first.
 ROUNDS = (16, 1)
 PIECE = 1 << 22
-GROUPS = "doc_id long, start int, n int, pick int, inner long, outer long"
+GROUPS = "doc_id long, version int, start int, n int, pick int, inner long, outer long"
+#: A text is known by its doc_id and a hash, as rows can repeat a doc_id with another text.
+ROW = ["doc_id", "version"]
+
+
+def versioned(docs: DataFrame) -> DataFrame:
+    return texts_only(docs).withColumn("version", F.hash("text"))
 
 
 def names(sums: np.ndarray, start: np.ndarray, stop: np.ndarray, extra: np.ndarray | int = 0) -> np.ndarray:
@@ -66,7 +72,7 @@ def picked_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
 
 def first_groups(docs: DataFrame, length: int) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        ids, versions = (batch[c].to_numpy(zero_copy_only=False) for c in ROW)
         for first, last, data, offsets in byte_chunks(batch["text"]):
             for at in range(0, max(1, len(data)), PIECE):  # one very long text comes in pieces
                 piece = data[at : at + PIECE + length - 1]
@@ -74,7 +80,7 @@ def first_groups(docs: DataFrame, length: int) -> DataFrame:
                 row = np.searchsorted(offsets, start + at, "right") - 1
                 move = at - offsets[row]
                 yield {
-                    "doc_id": ids[first:last][row], "start": (start + move).astype(np.int32),
+                    "doc_id": ids[first:last][row], "version": versions[first:last][row], "start": (start + move).astype(np.int32),
                     "n": count.astype(np.int32), "pick": (pick + move).astype(np.int32), "inner": inner, "outer": outer,
                 }
 
@@ -83,7 +89,7 @@ def first_groups(docs: DataFrame, length: int) -> DataFrame:
 
 def split_groups(texts: DataFrame, groups: DataFrame, length: int, width: int) -> DataFrame:
     """The groups' strings in smaller groups of up to ``width``, aligned to the picked part."""
-    lists = groups.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "pick")).alias("groups"))
+    lists = groups.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "pick")).alias("groups"))
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         for first, last, data, offsets in byte_chunks(batch["text"]):
@@ -101,12 +107,12 @@ def split_groups(texts: DataFrame, groups: DataFrame, length: int, width: int) -
                 inner, sums = high, prefix_hash(text)
                 stop = np.minimum(high - width + 1 + length, len(text))
                 yield {
-                    "doc_id": np.full(len(edge), batch["doc_id"][k].as_py()), "start": start.astype(np.int32),
+                    **{c: np.full(len(edge), batch[c][k].as_py()) for c in ROW}, "start": start.astype(np.int32),
                     "n": n.astype(np.int32), "pick": high.astype(np.int32), "inner": names(sums, inner, stop),
                     "outer": names(sums, start, start + n - 1 + length, high - start),
                 }
 
-    return map_batches(texts.join(lists.hint("merge"), "doc_id").select("doc_id", "text", "groups"), work, GROUPS)
+    return map_batches(texts.join(lists.hint("merge"), ROW).select(*ROW, "text", "groups"), work, GROUPS)
 
 
 def repeated_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,31 +124,34 @@ def repeated_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     inner = groups.groupBy("inner").agg(
         F.count("*").alias("found"), F.min("outer").alias("low"), F.max("outer").alias("high")
     )
-    alive = stored(groups.join(inner.where("found > 1").drop("found"), "inner"), "groups")
+    # A name can stand very often. Joined from a written table, its groups can be split over tasks.
+    inner = stored(inner.where("found > 1").drop("found"), "names")
+    alive = stored(groups.join(inner, "inner"), "groups")
     kinds = alive.where("low <> high").groupBy("inner", "outer").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "pick")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct(*ROW, "start", "n", "pick")).alias("one")
     )
     kinds = stored(kinds, "kinds")
     copied = alive.where("low <> high").join(kinds.where("copies > 1").select("inner", "outer"), ["inner", "outer"])
-    whole = alive.where("low = high").select("doc_id", "start", "n").union(copied.select("doc_id", "start", "n"))
+    whole = alive.where("low = high").select(*ROW, "start", "n").union(copied.select(*ROW, "start", "n"))
     return whole, kinds.select("one.*")
 
 
 def cut_texts(docs: DataFrame, length: int = 400) -> DataFrame:
-    """(doc_id, kept, text, n_removed, n_spans) of the documents that lose bytes.
+    """(doc_id, version, kept, text, n_removed, n_spans) of the documents that lose bytes.
 
     A byte goes if a string of ``length`` bytes that covers it starts anywhere else as well, in this or
     another text; overlaps count. kept holds the remaining bytes, which may split a character, text the whole characters. Null,
     empty and shorter texts lose nothing and aren't listed. Rows that repeat a doc_id count as texts
-    of their own and share their cuts. Columns other than doc_id and text are ignored.
+    of their own; version, a hash of the text as it was, tells them apart. Columns other than doc_id and text are
+    ignored, and so are rows without a doc_id.
     """
-    docs = texts_only(docs)
+    docs = versioned(docs).where("doc_id is not null")
     found, inside = repeated_groups(first_groups(docs, length))
     texts = stored(with_ids(docs, found.select("doc_id").union(inside.select("doc_id"))), "texts")
     for width in ROUNDS:
         more, inside = repeated_groups(split_groups(texts, inside, length, width))
         found = found.union(more)
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
+    lists = found.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         for k, text in enumerate(batch["text"]):
@@ -154,13 +163,13 @@ def cut_texts(docs: DataFrame, length: int = 400) -> DataFrame:
             gone = np.cumsum(depth[:-1]) > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             yield {
-                "doc_id": [batch["doc_id"][k].as_py()], "kept": [kept := data[~gone].tobytes()],
+                **{c: [batch[c][k].as_py()] for c in ROW}, "kept": [kept := data[~gone].tobytes()],
                 "text": [kept.decode(errors="ignore")], "n_removed": [int(gone.sum())],
                 "n_spans": [spans],
             }
 
-    cut = texts.join(lists.hint("merge"), "doc_id").select("doc_id", "text", "found")
-    return map_batches(cut, work, "doc_id long, kept binary, text string, n_removed long, n_spans long")
+    cut = texts.join(lists.hint("merge"), ROW).select(*ROW, "text", "found")
+    return map_batches(cut, work, "doc_id long, version int, kept binary, text string, n_removed long, n_spans long")
 
 
 def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -168,18 +177,21 @@ def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
 
     A document that loses all of its text stays, with an empty one.
     """
-    cut = stored(cut_texts(docs, length).select("doc_id", "text").dropDuplicates(["doc_id"]), "cut")
-    changed = with_ids(docs, cut).drop("text").join(cut, "doc_id").select(docs.columns)
+    cut = stored(cut_texts(docs, length).select(*ROW, F.col("text").alias("left")).dropDuplicates(ROW), "cut")
+    changed = with_ids(docs, cut).select(F.struct("*").alias("row"), F.col("doc_id"), F.hash(F.col("text").cast("string")).alias("version"))
+    changed = changed.join(cut, ROW, "left").select(
+        *(F.coalesce("left", "row.text").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)
+    )
     return with_ids(docs, cut, "left_anti").select(docs.columns).union(changed)
 
 
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses to strings of 400 bytes that stand more than once in the corpus."""
-    docs = texts_only(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    cut = cut_texts(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = versioned(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    cut = cut_texts(docs).select(*ROW, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    return whole.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").select(
+    whole = docs.select(*ROW, F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return whole.join(cut.dropDuplicates(ROW), ROW, "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
     )

@@ -106,6 +106,20 @@ def test_repeated_strings_match_brute_force(docs, nothing):
     assert repeated_text.cut_texts(nothing, length).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    # Made-up rows: one id on a long, a short and a clean text, one row twice, and columns with clashing names.
+    tail = words(80)
+    rows = [(1, PASSAGE + " " + tail), (1, "short"), (1, PASSAGE), (1, BASE), (2, "x " + PASSAGE + " y"), (3, "twice " + ITEM), (3, "twice " + ITEM), (None, PASSAGE)]
+    made = spark.createDataFrame([(*row, 5, "l") for row in rows], "doc_id long, text string, version int, left string").repartition(3)
+    cleaned = repeated_text.without_repeated_text(made, 300)
+    left = sorted((row.doc_id or 0, row.text.strip(), row.version, row.left) for row in cleaned.collect())
+    kept = [(0, PASSAGE), (1, ""), (1, BASE), (1, "short"), (1, tail), (2, "x y"), (3, "twice " + ITEM), (3, "twice " + ITEM)]
+    assert left == sorted((*row, 5, "l") for row in kept)
+    items = spark.createDataFrame([(1, BASE), (2, ITEM)], "item_id long, text string")
+    found = decontamination.benchmark_matches(made, items).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, 1), (3, 2)]
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     items = spark.createDataFrame([(1, ITEM), (2, words(30)), (3, None), (4, "too short")], "item_id long, text string")
     found = decontamination.benchmark_matches(docs, items).collect()
