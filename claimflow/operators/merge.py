@@ -5,10 +5,10 @@ row carries, and stored rows are never touched. Keys can be null-safe per column
 with a null in a key that is not null-safe can never match and is always inserted. Batch rows
 are compared only with the stored rows, not with each other.
 
-``upsert_rows`` replaces stored rows whose key occurs in the batch with the batch rows.
+``upsert_rows`` replaces stored rows whose key occurs in the batch with the batch rows; ``matched_rows`` are those
+that it replaces. It passes over the batch twice, so a batch that is costly to compute is written first.
 
-Both are anti joins on the key columns only, so just the key columns of the stored table are
-shuffled, and the batch is computed once.
+All are semi or anti joins on the key columns.
 """
 
 from __future__ import annotations
@@ -19,36 +19,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_condition(right_alias: str, keys: list[str], null_safe: set[str]):
-    parts = []
-    for k in keys:
-        lcol, rcol = F.col(f"__b.{k}"), F.col(f"{right_alias}.{k}")
-        parts.append(lcol.eqNullSafe(rcol) if k in null_safe else lcol == rcol)
-    return reduce(lambda a, b: a & b, parts)
+def _by_key(left: DataFrame, right: DataFrame, keys: list[str], null_safe: list[str], how: str) -> DataFrame:
+    same = [
+        F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{k}")) if k in null_safe else F.col(f"__l.{k}") == F.col(f"__r.{k}")
+        for k in keys
+    ]
+    return left.alias("__l").join(right.select(*keys).alias("__r"), reduce(lambda a, b: a & b, same), how)
 
 
 def insert_new_rows(
     batch: DataFrame, stored: DataFrame, keys: list[str], null_safe: list[str] = ()
 ) -> DataFrame:
     """Batch rows whose key matches no stored row (``keys`` not in ``null_safe`` match by ``=``)."""
-    null_safe = set(null_safe)
-    cond = _key_condition("__t", keys, null_safe)
-    return batch.alias("__b").join(stored.select(*keys).alias("__t"), cond, "left_anti")
+    return _by_key(batch, stored, keys, null_safe, "left_anti")
+
+
+def matched_rows(batch: DataFrame, stored: DataFrame, keys: list[str], null_safe: list[str] = ()) -> DataFrame:
+    """Stored rows whose key occurs in the batch."""
+    return _by_key(stored, batch, keys, null_safe, "left_semi")
 
 
 def upsert_rows(
     batch: DataFrame, stored: DataFrame, keys: list[str], null_safe: list[str] = ()
 ) -> DataFrame:
     """The table after replacing stored rows whose key occurs in the batch by the batch rows."""
-    null_safe = set(null_safe)
-    batch_keys = batch.select(*keys)
-    cond = reduce(
-        lambda a, b: a & b,
-        [
-            (F.col(f"__s.{k}").eqNullSafe(F.col(f"__k.{k}")) if k in null_safe
-             else F.col(f"__s.{k}") == F.col(f"__k.{k}"))
-            for k in keys
-        ],
-    )
-    kept = stored.alias("__s").join(batch_keys.alias("__k"), cond, "left_anti")
-    return kept.unionByName(batch)
+    return _by_key(stored, batch, keys, null_safe, "left_anti").unionByName(batch)

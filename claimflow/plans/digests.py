@@ -130,27 +130,21 @@ class IngestReport(dict):
 
 
 def ingest_digests(
-    claims: DataFrame, table: str, as_of=DEFAULT_AS_OF, commit_id: str | None = None
+    claims: DataFrame, table: str, as_of=DEFAULT_AS_OF, load: str | None = None
 ) -> IngestReport:
     """Add one digest row per new non-null claim id to the digest table at ``table``.
 
     Stored ids are removed before digesting and stored rows are never touched. Null claim ids
-    are counted as rejected and skipped. The new rows are checked for nulls in the required
-    columns and appended atomically in the same pass; with nothing new, nothing is written and a
-    missing table is not created. Running it again on the same input adds no row.
+    are counted as rejected and skipped. The write itself checks the new rows for nulls in the required columns
+    and counts them; with nothing new, nothing is written. Running it again on the same input adds no row. ``load`` names a load that may be repeated, such as a micro-batch.
     """
     spark = claims.sparkSession
     ids = claims.where(F.col("CLAIM_ID").isNotNull()).select(F.col("CLAIM_ID").alias("claim_id")).distinct()
-    stored = tables.read_table(spark, table, schemas.DIGEST_DDL).select(
-        F.col("claim_id").alias("__stored_id")
-    )
+    stored = tables.read_table(spark, table, schemas.DIGEST_DDL, without=load).select(F.col("claim_id").alias("__stored_id"))
     new_ids = ids.join(stored, F.col("claim_id") == F.col("__stored_id"), "left_anti")
-    result = tables.write_checked(
-        digest_rows(new_ids, as_of), table, schemas.DIGEST_REQUIRED, skip_empty=True,
-        commit_id=commit_id,
-    )
-    rejected = claims.agg(F.count_if(F.col("CLAIM_ID").isNull()).alias("n")).first()["n"]
-    return IngestReport(rejected_null_ids=int(rejected), inserted=result.rows if result.folder else 0)
+    inserted = tables.append_rows(digest_rows(new_ids, as_of), table, load, schemas.DIGEST_REQUIRED)
+    rejected = claims.where(F.col("CLAIM_ID").isNull()).count()
+    return IngestReport(rejected_null_ids=rejected, inserted=inserted)
 
 
 def start_digest_table(spark: SparkSession, tables_dir: str, table: str) -> None:
@@ -236,9 +230,9 @@ def ingest_from_lookups(
         "claim_id", "digest", "digest_enc", "type", "key", "stored_timestamp",
         ts.alias("processed_date"),
     )
-    result = tables.write_checked(rows, table, schemas.DIGEST_REQUIRED, skip_empty=True)
+    inserted = tables.append_rows(rows, table, required=schemas.DIGEST_REQUIRED)
     failed = joined.where(F.col("digest").isNull()).select("claim_id")
-    return IngestReport(failed_ids=failed, inserted=result.rows if result.folder else 0)
+    return IngestReport(failed_ids=failed, inserted=inserted)
 
 
 def digest_ingest_from_lookups(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,8 @@
 """Repairs of the stored transaction table, for what the insert-only load never changes.
 
 Each repair looks up at most one value per key, so the table keeps its rows, and a second run changes
-nothing. The repaired table replaces the stored one in one atomic write.
+nothing. Only open rows, which lack the value, are looked up, and only the loads that hold one that is found are
+written anew.
 """
 
 from __future__ import annotations
@@ -23,18 +24,23 @@ from claimflow.session import run_dir
 from claimflow.sources import landed, tables
 
 
-def _filled(stored: DataFrame, found: DataFrame, column: str) -> DataFrame:
-    """``stored`` with null values of ``column`` taken from ``found`` (id, direction, value; unique)."""
-    same = (
-        F.col(column).isNull()
-        & (F.col("SOURCE_SYSTEM_ID") == F.col("id"))
-        & F.col("TRANSACTION_DIRECTION").eqNullSafe(F.col("direction"))
-    )
-    filled = stored.join(found, same, "left").withColumn(column, F.coalesce(column, "value"))
-    return filled.select(*schemas.TRANSACTION_COLUMNS)
+def fill(table: str, found: DataFrame, column: str) -> DataFrame:
+    """Give stored rows without a value of ``column`` the one in ``found`` (id, direction, value; unique)."""
+    spark, path = found.sparkSession, run_dir(found.sparkSession, "found-values")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    same = (F.col("SOURCE_SYSTEM_ID") == F.col("id")) & F.col("TRANSACTION_DIRECTION").eqNullSafe(F.col("direction"))
+    stored = tables.read_loads(spark, table, schemas.TRANSACTION_DDL)
+    is_open = F.col(column).isNull() & F.col("SOURCE_SYSTEM_ID").isNotNull()
+    touched = tables.names_of(stored.where(is_open).join(found, same, "left_semi"))
+    if touched:
+        rows = stored.where(F.col(tables.LOAD).isin(touched))
+        filled = rows.where(is_open).join(found, same, "left").withColumn(column, F.col("value")).select(rows.columns)
+        tables.rewrite_loads(rows.where(~is_open).union(filled), table, touched)
+    return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 
-def relink_contracts(stored: DataFrame, conformed: DataFrame) -> DataFrame:
+def relink_contracts(table: str, conformed: DataFrame) -> DataFrame:
     """Stored rows without a contract take the only one that ``conformed`` rows of the same claim have.
 
     They stay as they are if there are several, or if the claim is already stored with that contract.
@@ -45,18 +51,19 @@ def relink_contracts(stored: DataFrame, conformed: DataFrame) -> DataFrame:
         .agg(F.min("CONTRACT_SOURCE_SYSTEM_ID").alias("value"), F.max("CONTRACT_SOURCE_SYSTEM_ID").alias("last"))
         .where("value = last")
     )
+    stored = tables.read_table(conformed.sparkSession, table, schemas.TRANSACTION_DDL)
     taken = stored.select(F.col("SOURCE_SYSTEM_ID").alias("id"), F.col("CONTRACT_SOURCE_SYSTEM_ID").alias("value"))
-    return _filled(stored, found.join(taken, ["id", "value"], "left_anti"), "CONTRACT_SOURCE_SYSTEM_ID")
+    return fill(table, found.join(taken, ["id", "value"], "left_anti"), "CONTRACT_SOURCE_SYSTEM_ID")
 
 
-def backfill_digests(stored: DataFrame, digests: DataFrame) -> DataFrame:
+def backfill_digests(table: str, digests: DataFrame) -> DataFrame:
     """Stored rows without a digest take the one of the only digested claim id that they can come from."""
     found = (
         digests.groupBy(strip_prefix("claim_id").alias("id"), transaction_direction("claim_id").alias("direction"))
         .agg(F.count(F.lit(1)).alias("ids"), F.min("digest").alias("value"))
         .where("ids = 1")
     )
-    return _filled(stored, found, "NSE_ID")
+    return fill(table, found, "NSE_ID")
 
 
 def silver_contract_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,18 +71,14 @@ def silver_contract_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{run_dir(spark, 'silver_contract_relink')}/silver_transactions"
     start_transaction_table(spark, tables_dir, table)
     claims, contracts = landed.read_typed_claims(spark, tables_dir), landed.read_typed_contracts(spark, tables_dir)
-    stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
-    tables.replace_rows(relink_contracts(stored, conform_lines(claims, contracts, None, DEFAULT_AS_OF)), table)
-    return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
+    return relink_contracts(table, conform_lines(claims, contracts, None, DEFAULT_AS_OF))
 
 
 def silver_nse_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give stored transactions the digests that were stored after them."""
     table = f"{run_dir(spark, 'silver_nse_backfill')}/silver_transactions"
     start_transaction_table(spark, tables_dir, table)
-    stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
-    tables.replace_rows(backfill_digests(stored, landed.digest_store(spark, tables_dir)), table)
-    return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
+    return backfill_digests(table, landed.digest_store(spark, tables_dir))
 
 
 def missed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

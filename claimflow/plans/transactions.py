@@ -12,6 +12,7 @@ transaction columns. The loads merge that batch into the stored table:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from claimflow.functions.conform import (
 from claimflow.functions.timeparts import timestamp_literal, utc_text
 from claimflow.operators.latest import latest_per_key
 from claimflow.operators.matching import attach_digests, match_contracts
-from claimflow.operators.merge import insert_new_rows, upsert_rows
+from claimflow.operators.merge import insert_new_rows, matched_rows, upsert_rows
 from claimflow.plans import DEFAULT_AS_OF
 from claimflow.session import run_dir
 from claimflow.sources import landed, tables
@@ -103,24 +104,26 @@ def silver_text_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def load_batch(batch: DataFrame, table: str, commit_id: str | None = None) -> DataFrame:
+def load_batch(batch: DataFrame, table: str, load: str | None = None) -> DataFrame:
     """Insert-only merge of conformed rows into the stored transaction table at ``table``.
 
-    Creates the table on first write. Returns the table as stored afterwards.
+    Creates the table on first write. Returns the table as stored afterwards. ``load`` names a load that may be
+    repeated, such as a micro-batch.
     """
     spark = batch.sparkSession
-    stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
+    stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL, without=load)
     new = insert_new_rows(
         batch.select(*schemas.TRANSACTION_COLUMNS), stored, schemas.TRANSACTION_MERGE_KEY,
         NULL_SAFE_KEYS,
     )
-    tables.append_rows(new, table, commit_id=commit_id)
+    tables.append_rows(new, table, load)
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 
 def start_transaction_table(spark: SparkSession, tables_dir: str, table: str) -> None:
-    """Take over the stored transaction rows as the starting state of a table folder."""
-    tables.create_from(landed.silver_transactions(spark, tables_dir), table)
+    """Take over the stored transaction rows as the starting state of a table folder, by the month of their load."""
+    month = F.coalesce(F.date_format("SYSTEM_TIMESTAMP", "yyyy-MM"), F.lit("before"))
+    tables.create_from(landed.silver_transactions(spark, tables_dir), table, month)
 
 
 def silver_load(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -146,14 +149,19 @@ def silver_load_rerun(
 def upsert_batch(batch: DataFrame, table: str) -> DataFrame:
     """True upsert into the stored transaction table: matched stored rows are replaced.
 
-    Batch rows with a null ``SOURCE_SYSTEM_ID`` are not loaded. The new table version is written
-    as one atomic replace.
+    Batch rows with a null ``SOURCE_SYSTEM_ID`` are not loaded. The batch is computed once. Only the loads that hold
+    a matched row are written anew; the batch becomes a load of its own.
     """
     spark = batch.sparkSession
-    stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
-    rows = batch.select(*schemas.TRANSACTION_COLUMNS).where(F.col("SOURCE_SYSTEM_ID").isNotNull())
-    merged = upsert_rows(rows, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS)
-    tables.replace_rows(merged, table)
+    path, load = run_dir(spark, "upsert-rows"), f"upsert-{uuid.uuid4().hex}"
+    batch.select(*schemas.TRANSACTION_COLUMNS).where(F.col("SOURCE_SYSTEM_ID").isNotNull()).write.parquet(path)
+    rows, stored = spark.read.parquet(path), tables.read_loads(spark, table, schemas.TRANSACTION_DDL)
+    touched = tables.names_of(matched_rows(rows, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS))
+    merged = upsert_rows(
+        rows.withColumn(tables.LOAD, F.lit(load)), stored.where(F.col(tables.LOAD).isin(touched)),
+        schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS,
+    )
+    tables.rewrite_loads(merged, table, touched)
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 

@@ -1,197 +1,88 @@
-"""Stored tables as folders of committed Parquet writes.
+"""Stored tables: plain Parquet with one partition for each load.
 
-A table is a folder. Every write adds one sub-folder, named ``<sequence>-<kind>-<id>``, written by
-an ordinary Spark Parquet write. A write counts only once Spark's job commit has left its
-``_SUCCESS`` marker, so a job that dies part-way (executor loss, driver crash) leaves nothing
-visible and a rerun starts from the last complete state. Two kinds of write exist:
-
-* ``append`` adds rows to the current contents;
-* ``base`` replaces all earlier contents (used by upserts and full rewrites).
-
-The current contents are the latest committed ``base`` plus every committed ``append`` after it.
-Superseded folders are left in place, so a replace never deletes what a running reader may still
-be scanning, and replacing a table with a query over itself is safe. The layout assumes one writer
-per table at a time. Reads always pass the declared schema, so an empty or missing table reads as
-a typed empty DataFrame.
+A load writes the partition ``load=<name>`` with Spark's dynamic partition overwrite. Its rows appear when its job
+commits, so a job that dies part-way leaves nothing visible. A load that runs again under its name replaces its own
+rows and no others, which makes replays harmless. Corrections rewrite only the partitions whose rows change. One job
+at a time writes to a table. A missing table reads as an empty one.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-_SUCCESS = "_SUCCESS"
-
-
-@dataclass(frozen=True)
-class Commit:
-    sequence: int
-    kind: str
-    path: str
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def _commits(spark: SparkSession, path: str) -> list[Commit]:
-    """Committed writes of a table, oldest first."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    jvm = spark._jvm
-    found = []
-    for status in fs.listStatus(hpath):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        parts = name.split("-", 2)
-        if len(parts) != 3 or not parts[0].isdigit() or parts[1] not in ("base", "append"):
-            continue
-        child = status.getPath().toString()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, _SUCCESS)):
-            found.append(Commit(int(parts[0]), parts[1], child))
-    return sorted(found, key=lambda c: c.sequence)
-
-
-def current_files(spark: SparkSession, path: str) -> list[str]:
-    """Folders that make up the table's current contents."""
-    commits = _commits(spark, path)
-    start = 0
-    for i, commit in enumerate(commits):
-        if commit.kind == "base":
-            start = i
-    return [c.path for c in commits[start:]]
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once the table has at least one committed write."""
-    return bool(_commits(spark, path))
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Current contents of a stored table under its declared schema (empty if it does not exist)."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    folders = current_files(spark, path)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _next_sequence(spark: SparkSession, path: str) -> int:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    highest = -1
-    for status in fs.listStatus(hpath):
-        head = status.getPath().getName().split("-", 1)[0]
-        if head.isdigit():
-            highest = max(highest, int(head))
-    return highest + 1
-
-
-def has_commit(spark: SparkSession, path: str, commit_id: str) -> bool:
-    """True when a committed write carries ``commit_id`` (e.g. a stream's micro-batch id)."""
-    return any(c.path.rstrip("/").endswith(f"-{commit_id}") for c in _commits(spark, path))
-
-
-def _write(
-    df: DataFrame, path: str, kind: str, files_hint: bool = True, commit_id: str | None = None
-) -> str:
-    spark = df.sparkSession
-    tag = commit_id or uuid.uuid4().hex[:12]
-    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{tag}"
-    out = df.hint("rebalance") if files_hint else df
-    out.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def append_rows(df: DataFrame, path: str, commit_id: str | None = None) -> str | None:
-    """Atomically add the rows of ``df`` to the table (creating it on first write).
-
-    With a ``commit_id`` the write happens at most once: if a committed write already carries
-    that id (a replayed micro-batch after a restart), nothing is written and None is returned.
-    """
-    if commit_id is not None and has_commit(df.sparkSession, path, commit_id):
-        return None
-    return _write(df, path, "append", commit_id=commit_id)
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+LOAD = "load"
 
 
-def replace_rows(df: DataFrame, path: str) -> str:
-    """Atomically make ``df`` the table's whole contents. ``df`` may read the table itself."""
-    return _write(df, path, "base")
+def read_loads(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stored table under its declared schema, with the name of each row's load."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with_load = StructType([*declared.fields]).add(LOAD, StringType())
+    try:
+        return spark.read.schema(with_load).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], with_load)
 
 
-def create_from(df: DataFrame, path: str) -> str:
-    """Start a table from existing rows, e.g. when taking over a table stored elsewhere. The rows are
-    copied as their files are split, without a shuffle."""
-    return _write(df, path, "base", files_hint=False)
+def read_table(spark: SparkSession, path: str, schema: StructType | str, without: str | None = None) -> DataFrame:
+    """A stored table under its declared schema. A load that may be a replay leaves out its own rows with ``without``."""
+    rows = read_loads(spark, path, schema)
+    return (rows if without is None else rows.where(F.col(LOAD) != without)).drop(LOAD)
 
 
-@dataclass
-class CheckedWrite:
-    """Outcome of :func:`write_checked`: rows written, null counts per checked column, folder."""
+def _write(rows: DataFrame, path: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(LOAD).parquet(path)
 
-    rows: int
-    nulls: dict
-    folder: str | None
+
+def _present(column: str) -> Column:
+    error = F.raise_error(F.lit(f"required column {column} is null, nothing was written"))
+    return F.when(F.col(column).isNotNull(), F.col(column)).otherwise(error).alias(column)
+
+
+def append_rows(df: DataFrame, path: str, load: str | None = None, required: list[str] = ()) -> int:
+    """Add the rows of ``df`` as one load, and return their number, which the write itself counts.
+
+    A null in a ``required`` column fails the job, and nothing is written. Without rows no partition is written.
+    """
+    written = Observation()
+    rows = df.select(*(_present(c) if c in required else F.col(c) for c in df.columns))
+    rows = rows.hint("rebalance").observe(written, F.count(F.lit(1)).alias("rows"))
+    _write(rows.withColumn(LOAD, F.lit(load or uuid.uuid4().hex)), path)
+    return written.get["rows"]
 
 
-class RequiredColumnError(ValueError):
-    """A required column holds nulls; the write was refused and nothing became visible."""
+def create_from(df: DataFrame, path: str, load: Column | str = "before") -> None:
+    """Start a table from rows stored elsewhere. ``load`` can deal them out to partitions by a column."""
+    if isinstance(load, str):
+        return _write(df.withColumn(LOAD, F.lit(load)), path)
+    return _write(df.withColumn(LOAD, load).hint("rebalance", LOAD), path)
 
 
-def _delete_own(spark: SparkSession, folder: str) -> None:
-    fs, hpath = _fs(spark, folder)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def names_of(rows: DataFrame) -> list[str]:
+    """The loads that ``rows`` of :func:`read_loads` belong to. Only their names come to the driver."""
+    return [row[LOAD] for row in rows.select(LOAD).distinct().collect()]
 
 
-def write_checked(
-    df: DataFrame,
-    path: str,
-    required: list[str] = (),
-    kind: str = "append",
-    skip_empty: bool = False,
-    commit_id: str | None = None,
-) -> CheckedWrite:
-    """Write ``df`` once to a hidden staging folder and commit it only if it passes the checks.
+def rewrite_loads(rows: DataFrame, path: str, loads: list[str]) -> None:
+    """Replace the whole partitions of ``loads`` by ``rows``, which carry their load; other loads stay as they are.
 
-    The staged rows are counted, with the null count of every required column, by one aggregate
-    over the staged files (only the rows just written, only the checked columns). The staged
-    folder becomes a commit (an atomic folder rename) only when no required column holds a null,
-    and, with ``skip_empty``, only when there is at least one row; otherwise it is removed and a
-    missing table is not created. The rows are computed once, so expensive or side-effecting
-    columns are not evaluated twice.
+    ``rows`` may read the table itself. Each partition changes at once. A run that stops between two of them is
+    completed by running it again.
     """
-    from pyspark.sql import functions as F
-
-    spark = df.sparkSession
-    if commit_id is not None and has_commit(spark, path, commit_id):
-        return CheckedWrite(0, {c: 0 for c in required}, None)
-    staged = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.hint("rebalance").write.mode("errorifexists").parquet(staged)
-    metrics = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(F.col(c).isNull()).alias(c) for c in required
-    ]
-    counted = spark.read.schema(df.schema).parquet(staged).agg(*metrics).first()
-    rows = int(counted["__rows"])
-    nulls = {c: int(counted[c]) for c in required}
-    bad = {c: n for c, n in nulls.items() if n}
-    if bad or (skip_empty and rows == 0):
-        _delete_own(spark, staged)
-        if bad:
-            raise RequiredColumnError(f"required columns hold nulls, write refused: {bad}")
-        return CheckedWrite(rows, nulls, None)
-    fs, hstaged = _fs(spark, staged)
-    tag = commit_id or uuid.uuid4().hex[:12]
-    folder = f"{path.rstrip('/')}/{_next_sequence(spark, path):010d}-{kind}-{tag}"
-    if not fs.rename(hstaged, spark._jvm.org.apache.hadoop.fs.Path(folder)):
-        raise OSError(f"could not commit {staged} as {folder}")
-    return CheckedWrite(rows, nulls, folder)
+    if not loads:
+        return _write(rows.hint("rebalance", LOAD), path)
+    written = Observation()
+    counts = [F.count_if(F.col(LOAD) == name).alias(f"n{k}") for k, name in enumerate(loads)]
+    _write(rows.hint("rebalance", LOAD).observe(written, *counts), path)
+    # Spark leaves a partition alone that gets no rows, so one that has lost all of them is written as empty.
+    for k, name in enumerate(loads):
+        if written.get[f"n{k}"] == 0:
+            nothing = rows.sparkSession.createDataFrame([], rows.drop(LOAD).schema)
+            nothing.write.mode("overwrite").parquet(f"{path}/{LOAD}={name}")

@@ -2,10 +2,9 @@
 
 Landed files are read with Spark's file stream source, one file per micro-batch
 (``maxFilesPerTrigger=1``), oldest first, so each landing is processed as one micro-batch in
-landing order. Every sink is a ``foreachBatch`` merge into a committed table whose commits carry
-the micro-batch id: together with the stream's checkpoint, a restart resumes after the last
-committed micro-batch, and a micro-batch replayed after a crash finds its commit and writes
-nothing twice.
+landing order. Every sink is a ``foreachBatch`` merge into a stored table, where each micro-batch is a load with
+its id as its name: together with the stream's checkpoint, a restart resumes after the last committed micro-batch, and
+one that is replayed after a crash replaces its own rows.
 
 ``hourly_claim_counts`` keeps its own watermark: rows whose event time is before the greatest
 event time of all earlier micro-batches minus the allowed delay are dropped. Spark's built-in
@@ -65,7 +64,7 @@ def stream_digest_ingest(spark: SparkSession, landing_dir: str, digest_table: st
     """Digest new claim ids of every landed file; each id enters the digest table once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_digests(batch, digest_table, F.current_timestamp(), commit_id=_batch_tag(batch_id))
+        ingest_digests(batch, digest_table, F.current_timestamp(), load=_batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     return tables.read_table(spark, digest_table, schemas.DIGEST_DDL)
@@ -89,7 +88,7 @@ def stream_silver_load(
         rows = conform_lines(
             landed.typed_claims(batch), contracts, digests, F.current_timestamp(), spread_hot_keys=False
         )
-        load_batch(rows, transaction_table, commit_id=_batch_tag(batch_id))
+        load_batch(rows, transaction_table, load=_batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     return tables.read_table(spark, transaction_table, schemas.TRANSACTION_DDL)
@@ -106,8 +105,8 @@ def stream_first_seen_claims(spark: SparkSession, landing_dir: str, table: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("CLAIM_ID").isNotNull()).select("CLAIM_ID", "file_name", "line_no", "received_at")
         first = earliest_per_key(lines, ["CLAIM_ID"], ["received_at", "file_name", "line_no"])
-        stored = tables.read_table(spark, table, FIRST_SEEN_DDL)
-        tables.append_rows(insert_new_rows(first, stored, ["CLAIM_ID"]), table, commit_id=_batch_tag(batch_id))
+        stored = tables.read_table(spark, table, FIRST_SEEN_DDL, without=_batch_tag(batch_id))
+        tables.append_rows(insert_new_rows(first, stored, ["CLAIM_ID"]), table, _batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     # A file landing with an earlier time than one already read would leave a later sighting;
@@ -130,8 +129,6 @@ def stream_hourly_claim_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
-        if tables.has_commit(spark, counts_table, tag):
-            return
         timed = landed.typed_claims(batch).select(F.col("CREATION_DATE").alias("event_time")).where(
             F.col("event_time").isNotNull()
         )
@@ -147,14 +144,14 @@ def stream_hourly_claim_counts(
         tables.append_rows(
             timed.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("event_time").alias("max_event_time")),
             watermark_table,
-            commit_id=tag,
+            tag,
         )
         tables.append_rows(
             counts.select(
                 F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "claim_lines"
             ),
             counts_table,
-            commit_id=tag,
+            tag,
         )
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
@@ -167,8 +164,8 @@ def stream_lookup_digests(spark: SparkSession, landing_dir: str, table: str, che
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = successful_lookups(batch)
-        stored = tables.read_table(spark, table, LOOKUP_DIGEST_DDL)
-        tables.append_rows(insert_new_rows(found, stored, ["claim_id"]), table, commit_id=_batch_tag(batch_id))
+        stored = tables.read_table(spark, table, LOOKUP_DIGEST_DDL, without=_batch_tag(batch_id))
+        tables.append_rows(insert_new_rows(found, stored, ["claim_id"]), table, _batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.LOOKUP_ATTEMPT_DDL), handle, checkpoint)
     return tables.read_table(spark, table, LOOKUP_DIGEST_DDL)

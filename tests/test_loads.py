@@ -1,6 +1,7 @@
 """Loads and table behaviour on small rows built here, plus laws checked on the test tables."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -50,29 +51,43 @@ def test_upsert_replaces_matched_keys(spark):
     assert sorted(r["NSE_ID"] for r in out.collect()) == ["keep", "new", "new"]
 
 
-def test_table_store_ignores_unfinished_writes(spark, scratch_dir):
+def _loads(spark, table):
+    return sorted((r.load, r.x) for r in tables.read_loads(spark, table, "x int").collect())
+
+
+def test_loads_replace_only_themselves(spark, scratch_dir):
     table = f"{scratch_dir}/t"
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    tables.append_rows(df, table)
-    # A write that stopped part-way: a folder without Spark's success marker.
-    df.write.parquet(f"{table}/0000000009-append-stopped")
-    os.remove(f"{table}/0000000009-append-stopped/_SUCCESS")
-    assert sorted(r.x for r in tables.read_table(spark, table, "x int").collect()) == [1, 2]
-    tables.replace_rows(tables.read_table(spark, table, "x int").where("x = 2"), table)
-    tables.append_rows(df.where("x = 1"), table, commit_id="batch1")
-    assert tables.append_rows(df, table, commit_id="batch1") is None
-    assert sorted(r.x for r in tables.read_table(spark, table, "x int").collect()) == [1, 2]
-    assert tables.read_table(spark, f"{scratch_dir}/missing", "x int").count() == 0
+    assert tables.read_table(spark, table, "x int").isEmpty()
+    assert tables.append_rows(df, table, "a") == 2
+    # A load that fails part-way leaves nothing behind, and goes through when it runs again.
+    with pytest.raises(Exception, match="boom"):
+        tables.append_rows(df.select(F.expr("if(x = 2, raise_error('boom'), x)").cast("int").alias("x")), table, "b")
+    assert _loads(spark, table) == [("a", 1), ("a", 2)]
+    for _ in range(2):
+        assert tables.append_rows(df.where("x = 1"), table, "b") == 1
+        assert _loads(spark, table) == [("a", 1), ("a", 2), ("b", 1)]
+    assert [r.x for r in tables.read_table(spark, table, "x int", without="a").collect()] == [1]
+
+
+def test_rewrite_changes_only_the_named_loads(spark, scratch_dir):
+    table = f"{scratch_dir}/t"
+    tables.create_from(spark.range(9).selectExpr("cast(id as int) as x"), table, F.expr("cast(x div 3 as string)"))
+    untouched = {name: os.stat(f"{table}/load=2/{name}").st_mtime_ns for name in os.listdir(f"{table}/load=2")}
+    rows = tables.read_loads(spark, table, "x int").where("load in ('0', '1') and x = 4")
+    tables.rewrite_loads(rows, table, ["0", "1"])
+    assert _loads(spark, table) == [("1", 4), ("2", 6), ("2", 7), ("2", 8)]
+    assert untouched == {name: os.stat(f"{table}/load=2/{name}").st_mtime_ns for name in os.listdir(f"{table}/load=2")}
 
 
 def test_checked_write_refuses_nulls_and_skips_empty(spark, scratch_dir):
     table = f"{scratch_dir}/d"
     bad = spark.createDataFrame([("a", None)], "claim_id string, digest string")
-    with pytest.raises(tables.RequiredColumnError):
-        tables.write_checked(bad, table, ["claim_id", "digest"])
+    with pytest.raises(Exception, match="required column digest is null"):
+        tables.append_rows(bad, table, required=["claim_id", "digest"])
     empty = spark.createDataFrame([], "claim_id string, digest string")
-    assert tables.write_checked(empty, table, ["claim_id"], skip_empty=True).folder is None
-    assert not tables.table_exists(spark, table)
+    assert tables.append_rows(empty, table, required=["claim_id"]) == 0
+    assert not glob.glob(f"{table}/load=*")
 
 
 def test_digest_ingest_laws(spark, scratch_dir):
@@ -97,8 +112,8 @@ def test_digest_ingest_laws(spark, scratch_dir):
 def test_digest_ingest_writes_nothing_without_new_ids(spark, scratch_dir):
     claims = spark.createDataFrame([(None,)], "CLAIM_ID string")
     table = f"{scratch_dir}/never"
-    ingest_digests(claims, table, AS_OF)
-    assert not tables.table_exists(spark, table)
+    assert ingest_digests(claims, table, AS_OF) == {"rejected_null_ids": 1, "inserted": 0}
+    assert not glob.glob(f"{table}/load=*")
 
 
 def test_silver_load_rerun_adds_only_null_keys(spark):
@@ -180,15 +195,17 @@ def test_csv_files_conform_like_landed_lines(spark, scratch_dir):
     assert got == {"1": (7, "Unknown", 12.5, dt.date(2021, 2, 14)), "2": (None, "Unknown", None, None)}
 
 
-def test_repairs_change_nothing_the_second_time(spark):
+def test_repairs_change_nothing_the_second_time(spark, scratch_dir):
     folder = data_dir("odd")
-    stored = landed.silver_transactions(spark, folder)
+    stored, table = landed.silver_transactions(spark, folder), f"{scratch_dir}/silver"
+    transactions.start_transaction_table(spark, folder, table)
     conformed = transactions.conform_transactions(spark, folder)
     digest_rows = landed.digest_store(spark, folder)
     for repair, found in [(repairs.relink_contracts, conformed), (repairs.backfill_digests, digest_rows)]:
-        once = repair(stored, found)
-        assert rows_of_spark(repair(once, found)) == rows_of_spark(once)
-        assert once.count() == stored.count()
+        once = rows_of_spark(repair(table, found))
+        files = sorted(glob.glob(f"{table}/load=*/*.parquet"))
+        assert rows_of_spark(repair(table, found)) == once and len(once) == stored.count()
+        assert sorted(glob.glob(f"{table}/load=*/*.parquet")) == files
 
 
 def test_stopped_stream_goes_on_where_it_was(spark, scratch_dir):
@@ -200,4 +217,4 @@ def test_stopped_stream_goes_on_where_it_was(spark, scratch_dir):
             table = jobs.stream_digest_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/digests", f"{scratch_dir}/progress")
     ids = {line.CLAIM_ID for line in lines}
     assert sorted(row.claim_id for row in table.collect()) == sorted(ids)
-    assert len(tables.current_files(spark, f"{scratch_dir}/digests")) <= 3
+    assert len(glob.glob(f"{scratch_dir}/digests/load=*")) <= 3
