@@ -18,6 +18,7 @@ DATE_FORMAT = "dd.MM.yyyy"
 TIMESTAMP_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"  # dd.MM.yyyy HH:mm
 TIMESTAMP_FORMAT = "dd.MM.yyyy HH:mm"
 # decimal(16,5): at most eleven integer digits, any number of decimals (rounded half up).
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]+)?\z"
 AMOUNT_TYPE = "decimal(16,5)"
 
@@ -56,5 +57,10 @@ def parse_amount(c: str | Column) -> Column:
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
-    """Timestamp from ISO-8601 text such as a service response time; bad text gives null."""
-    return F.try_to_timestamp(_col(c))
+    """Timestamp from ISO-8601 text such as a service response time, with up to six decimals of a second.
+
+    A time without a zone is UTC whatever the session time zone; bad text gives null.
+    """
+    c = _col(c)
+    zoned = F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_PATTERN), F.try_to_timestamp(zoned))

@@ -37,6 +37,14 @@ def refresh(
     return read_gold(spark, gold_target)
 
 
+def first_run(spark: SparkSession, claims_path: str, contracts_path: str, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the three loads on headered CSV files, with no table stored yet; all tables are created below ``folder``."""
+    claims = landed.read_csv_lines(spark, claims_path, schemas.CLAIM_COLUMNS)
+    contracts = landed.read_csv_lines(spark, contracts_path, schemas.CONTRACT_COLUMNS)
+    stored = f"{folder}/digest_store", f"{folder}/silver_transactions", f"{folder}/gold_transactions"
+    return refresh(spark, claims, contracts, *stored, as_of)
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One refresh starting from copies of the stored digest and transaction tables."""
     folder = run_dir(spark, "full_refresh")

@@ -18,6 +18,7 @@ from claimflow.functions.parsing import (
     parse_long,
     parse_timestamp,
 )
+from claimflow.sources.csv_files import CSV_OPTIONS
 
 CLAIM_TABLE = "claim_rows"
 CONTRACT_TABLE = "contract_rows"
@@ -66,15 +67,15 @@ def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Headered CSV files as landed text: every field a string, bound by header name.
 
-    Empty fields are null. ``file_name`` comes from the file path and ``received_at`` from the
+    Empty fields are null; quoted ones can hold commas, doubled quotes and line breaks. ``file_name`` comes from the file path and ``received_at`` from the
     file's modification time; ``line_no`` is not known to the CSV reader and stays null.
     """
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    df = spark.read.options(header=True, **CSV_OPTIONS).csv(path)
     present = set(df.columns)
     return df.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
-        *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in columns],
+        *[(F.nullif(F.col(c), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c) for c in columns],
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
 

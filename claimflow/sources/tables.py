@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -22,12 +21,10 @@ def read_loads(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """A stored table under its declared schema, with the name of each row's load."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     with_load = StructType([*declared.fields]).add(LOAD, StringType())
-    try:
-        return spark.read.schema(with_load).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], with_load)
+    return spark.read.schema(with_load).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, without: str | None = None) -> DataFrame:
