@@ -21,7 +21,7 @@ from claimflow.llm.storage import stored
 from claimflow.llm.texts import LOWER, byte_chunks, map_batches, mixed, prefix_hash, span_hash
 
 #: A task adds up the counts of about so many bytes before it sends them on.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 #: Bits of the filter of frequent pairs, which has this size for any corpus.
 FILTER_BITS = 1 << 26
 BREAK = np.zeros(256, bool)
