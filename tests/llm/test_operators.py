@@ -223,3 +223,24 @@ def test_encoder_gives_the_tokenizers_ids(name):
     want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
     assert list(encoder([None, ""])) == [b"", b""]
+
+
+def test_later_copies_keep_no_sentence(spark):
+    # Made-up texts, among them short ones, one without blanks, and the end of a longer one.
+    long = ". ".join(words(7) for _ in range(12)) + "."
+    wide = "今天天气很好。我们去公园散步！你想一起来吗？"
+    texts = ["ok", "One line. Two words", long, wide, words(40), ". ".join(long.split(". ")[6:])]
+    rows = [(k, text) for k, text in enumerate([*texts, *texts[:5], wide + "另外一句话。", "nothing. alike"])]
+    found = by_id(sentence_spans.without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[k].text for k in range(5)] == texts[:5]
+    assert all(not found[k].text.strip() for k in range(5, 11))
+    assert found[11].text == "另外一句话。" and found[12].text == "nothing. alike"
+
+
+def test_later_copies_keep_no_word_in_the_test_tables(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("doc_id", "text")
+    seen, later = set(), set()
+    for row in sorted(docs.where("text is not null").collect()):
+        (later if row.text in seen else seen).add(row.doc_id if row.text in seen else row.text)
+    found = by_id(sentence_spans.without_repeated_runs(docs))
+    assert later and not [k for k in later if found[k].text.strip()]
