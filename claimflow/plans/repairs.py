@@ -69,7 +69,7 @@ def backfill_digests(table: str, digests: DataFrame) -> DataFrame:
 def silver_contract_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link stored transactions to contracts that arrived later, so that the load doesn't add them again."""
     table = f"{run_dir(spark, 'silver_contract_relink')}/silver_transactions"
-    start_transaction_table(spark, tables_dir, table)
+    start_transaction_table(spark, tables_dir, table, by_month=True)
     claims, contracts = landed.read_typed_claims(spark, tables_dir), landed.read_typed_contracts(spark, tables_dir)
     return relink_contracts(table, conform_lines(claims, contracts, None, DEFAULT_AS_OF))
 
@@ -77,7 +77,7 @@ def silver_contract_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_nse_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give stored transactions the digests that were stored after them."""
     table = f"{run_dir(spark, 'silver_nse_backfill')}/silver_transactions"
-    start_transaction_table(spark, tables_dir, table)
+    start_transaction_table(spark, tables_dir, table, by_month=True)
     return backfill_digests(table, landed.digest_store(spark, tables_dir))
 
 

@@ -120,10 +120,13 @@ def load_batch(batch: DataFrame, table: str, load: str | None = None) -> DataFra
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 
-def start_transaction_table(spark: SparkSession, tables_dir: str, table: str) -> None:
-    """Take over the stored transaction rows as the starting state of a table folder, by the month of their load."""
+def start_transaction_table(spark: SparkSession, tables_dir: str, table: str, by_month: bool = False) -> None:
+    """Take over the stored transaction rows as the starting state of a table folder.
+
+    Corrections rewrite whole partitions, so tables that get some are kept ``by_month`` of their rows' load.
+    """
     month = F.coalesce(F.date_format("SYSTEM_TIMESTAMP", "yyyy-MM"), F.lit("before"))
-    tables.create_from(landed.silver_transactions(spark, tables_dir), table, month)
+    tables.create_from(landed.silver_transactions(spark, tables_dir), table, month if by_month else "before")
 
 
 def silver_load(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -179,7 +182,7 @@ def silver_upsert_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     claims, contracts, digests = _inputs(spark, tables_dir)
     batch = conform_lines(latest_claim_lines(claims), contracts, digests, as_of)
     table = f"{run_dir(spark, 'silver_upsert_latest')}/silver_transactions"
-    start_transaction_table(spark, tables_dir, table)
+    start_transaction_table(spark, tables_dir, table, by_month=True)
     return upsert_batch(batch, table)
 
 

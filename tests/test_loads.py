@@ -132,7 +132,7 @@ def test_upsert_latest_is_idempotent(spark):
         landed.digest_store(spark, folder), AS_OF,
     )
     table = f"{spark.conf.get('spark.checkpoint.dir')}/upsert-test"
-    transactions.start_transaction_table(spark, folder, table)
+    transactions.start_transaction_table(spark, folder, table, by_month=True)
     first = sorted(map(tuple, transactions.upsert_batch(batch, table).collect()), key=repr)
     second = sorted(map(tuple, transactions.upsert_batch(batch, table).collect()), key=repr)
     assert first == second
@@ -198,7 +198,7 @@ def test_csv_files_conform_like_landed_lines(spark, scratch_dir):
 def test_repairs_change_nothing_the_second_time(spark, scratch_dir):
     folder = data_dir("odd")
     stored, table = landed.silver_transactions(spark, folder), f"{scratch_dir}/silver"
-    transactions.start_transaction_table(spark, folder, table)
+    transactions.start_transaction_table(spark, folder, table, by_month=True)
     conformed = transactions.conform_transactions(spark, folder)
     digest_rows = landed.digest_store(spark, folder)
     for repair, found in [(repairs.relink_contracts, conformed), (repairs.backfill_digests, digest_rows)]:
