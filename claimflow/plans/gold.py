@@ -5,6 +5,8 @@ A publish is a full copy with no filter or aggregation, stamped with the integer
 target (static overwrite), so only the latest run's partition remains. The write is a narrow
 projection: no shuffle, one file set per input split. Because an overwrite first clears the
 target, a target equal to the source is refused.
+
+``publish_changes`` publishes only what an upsert changes, in one partition for each run date.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from claimflow import schemas
 from claimflow.functions.timeparts import load_date_parts
+from claimflow.operators.merge import matched_rows
 from claimflow.plans import DEFAULT_AS_OF
+from claimflow.plans.transactions import CONFORM_TRANSACTIONS_SQL, NULL_SAFE_KEYS, latest_transactions
 from claimflow.session import run_dir
 from claimflow.sources import landed
 
@@ -128,6 +132,59 @@ def silver_gold_reconcile(spark: SparkSession, tables_dir: str, run_date=DEFAULT
     return reconcile(silver, read_gold(spark, target))
 
 
+#: Columns that tell changed rows: the load time alone is no change.
+CHANGE_COLUMNS = [c for c in schemas.TRANSACTION_COLUMNS if c != "SYSTEM_TIMESTAMP"]
+CHANGE_DDL = schemas.GOLD_DDL.replace("SYSTEM_TIMESTAMP timestamp, ", "").replace("year", "row_change bigint, year")
+
+
+def upsert_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many rows of each content an upsert of ``batch`` adds to (or, below 0, takes from) the stored table.
+
+    An upsert takes the matched stored rows away and adds the batch, so these alone are counted; the rest of the
+    table is read for its keys only. Rows that are loaded again with the same values cancel out. ``batch`` is used
+    twice, so a costly one is written first.
+    """
+    batch = batch.where(F.col("SOURCE_SYSTEM_ID").isNotNull())
+    replaced = matched_rows(batch, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS)
+    both = batch.select(*CHANGE_COLUMNS, F.lit(1).alias("n")).union(replaced.select(*CHANGE_COLUMNS, F.lit(-1)))
+    return both.groupBy(*CHANGE_COLUMNS).agg(F.sum("n").alias("row_change")).where("row_change != 0")
+
+
+def publish_changes(changes: DataFrame, target: str, run_date: dt.date) -> None:
+    """Publish the changes of one run date. Other dates stay; a rerun replaces its own date, even by no rows."""
+    partition = f"year={run_date.year}/month={run_date.month}/day={run_date.day}"
+    changes.write.mode("overwrite").parquet(f"{target}/{partition}")
+
+
+def gold_change_publish(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish what an upsert of the latest claims changes in the stored transactions."""
+    folder = run_dir(spark, "gold_change_publish")
+    latest_transactions(spark, tables_dir, as_of).write.parquet(f"{folder}/batch")
+    changes = upsert_changes(spark.read.parquet(f"{folder}/batch"), landed.silver_transactions(spark, tables_dir))
+    publish_changes(changes, f"{folder}/changes", as_of.astimezone(dt.timezone.utc).date())
+    return spark.read.schema(CHANGE_DDL).parquet(f"{folder}/changes")
+
+
+# Expected-result SQL (DuckDB): the whole table before the upsert against the whole table after it.
+_CHANGE_COLUMNS = ", ".join(CHANGE_COLUMNS)
+
+GOLD_CHANGE_PUBLISH_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT ON (CLAIM_ID) * FROM claim_rows WHERE CLAIM_ID IS NOT NULL
+  ORDER BY CLAIM_ID, received_at DESC, file_name DESC, line_no DESC),
+b AS ({CONFORM_TRANSACTIONS_SQL.replace("FROM claim_rows", "FROM latest")}),
+after AS (
+  SELECT {_CHANGE_COLUMNS} FROM b
+  UNION ALL
+  SELECT {_CHANGE_COLUMNS} FROM silver_transactions t WHERE NOT EXISTS (
+    SELECT 1 FROM b WHERE b.SOURCE_SYSTEM_ID = t.SOURCE_SYSTEM_ID
+      AND b.CONTRACT_SOURCE_SYSTEM_ID IS NOT DISTINCT FROM t.CONTRACT_SOURCE_SYSTEM_ID)),
+both_tables AS (
+  SELECT *, 1 AS n FROM after UNION ALL SELECT {_CHANGE_COLUMNS}, -1 FROM silver_transactions)
+SELECT {_CHANGE_COLUMNS}, CAST(sum(n) AS BIGINT) AS row_change, 2024 AS year, 3 AS month, 15 AS day
+FROM both_tables GROUP BY ALL HAVING sum(n) <> 0
+"""
+
 # Expected-result SQL (DuckDB): the published table for the default run date.
 GOLD_PUBLISH_SQL = """
 SELECT *, 2024 AS year, 3 AS month, 15 AS day FROM silver_transactions

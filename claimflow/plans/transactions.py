@@ -177,10 +177,15 @@ def latest_claim_lines(claims: DataFrame) -> DataFrame:
     )
 
 
+def latest_transactions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Conformed transactions of the latest version of every claim: the batch of an upsert."""
+    claims, contracts, digests = _inputs(spark, tables_dir)
+    return conform_lines(latest_claim_lines(claims), contracts, digests, as_of)
+
+
 def silver_upsert_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upsert the latest version of every claim into a copy of the stored transaction table."""
-    claims, contracts, digests = _inputs(spark, tables_dir)
-    batch = conform_lines(latest_claim_lines(claims), contracts, digests, as_of)
+    batch = latest_transactions(spark, tables_dir, as_of)
     table = f"{run_dir(spark, 'silver_upsert_latest')}/silver_transactions"
     start_transaction_table(spark, tables_dir, table, by_month=True)
     return upsert_batch(batch, table)
