@@ -8,8 +8,8 @@ Its output has the request-log schema, one row per attempt, so the digest record
 
 Keys are spread over ``partitions`` tasks; each task opens one transport and looks up ``concurrent``
 keys at a time, so the product of both bounds the load on the service. Requests are side effects: a
-caller writes the log once and reads it back rather than recomputing it (a retried task sends its
-keys again, which the service must tolerate).
+caller writes the log and reads it back rather than recomputing it, best in blocks of keys, as
+:func:`claimflow.plans.digests.log_lookups` does (a retried task sends its keys again).
 """
 
 from __future__ import annotations

@@ -17,6 +17,7 @@ from claimflow import schemas
 from claimflow.functions.lookups import parse_body, request_url, DEFAULT_BASE_URL
 from claimflow.functions.md4 import md4_hex
 from claimflow.functions.timeparts import timestamp_literal
+from claimflow.operators.enrich import fetch_attempts, http_transport
 from claimflow.plans import DEFAULT_AS_OF
 from claimflow.session import run_dir
 from claimflow.sources import landed, tables
@@ -295,26 +296,45 @@ WHERE l.claim_id IN (SELECT CLAIM_ID FROM claim_rows)
 """
 
 
-def enrich_from_service(
-    spark: SparkSession,
-    tables_dir: str,
+def log_lookups(
+    keys: DataFrame,
+    key: str,
     log_table: str,
-    transport_factory=None,
     base_url: str = DEFAULT_BASE_URL,
+    transport_factory=None,
     attempts: int = 3,
     timeout: float = 10.0,
     partitions: int = 16,
-) -> DataFrame:
-    """Look up a digest for every distinct claim id and keep the successful responses.
+    blocks: int = 16,
+) -> None:
+    """Look up every distinct value of ``key`` that the request log doesn't hold yet, and add its requests to the log.
 
-    The request log is written once to ``log_table`` and read back, so the requests are not sent
-    again by later actions; the digest records are derived from the stored log.
+    Keys are dealt over ``blocks``, and each block's requests are a load of the log as soon as they are done. A run that
+    stops sends no key of a finished block again when it is repeated, and a lost task repeats only its share
+    of one block. Keys that failed in all attempts are in the log too; they are asked again if the log is a new one.
     """
-    from claimflow.operators.enrich import fetch_attempts, http_transport
+    spark, path = keys.sparkSession, run_dir(keys.sparkSession, "lookup-keys")
+    log = tables.read_table(spark, log_table, schemas.LOOKUP_ATTEMPT_DDL)
+    asked = log.select(F.col("claim_id").alias(key))
+    open_keys = keys.where(F.col(key).isNotNull()).select(key).distinct().join(asked, key, "left_anti")
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    open_keys.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(path)
+    first_id = (log.agg(F.max("request_id")).first()[0] or 0) + 1
+    waiting = spark.read.schema(f"`{key}` string, block int").parquet(path)
+    for number in range(blocks):
+        found = fetch_attempts(
+            waiting.where(F.col("block") == number), key, base_url, transport_factory or http_transport, attempts, timeout, partitions
+        )
+        # Each task numbers its requests from a multiple of 2^33.
+        start = first_id + (number * partitions << 33)
+        tables.append_rows(found.withColumn("request_id", F.col("request_id") + start), log_table)
+
+
+def enrich_from_service(spark: SparkSession, tables_dir: str, log_table: str, **lookups) -> DataFrame:
+    """Look up a digest for every distinct claim id and keep the successful responses.
 
-    ids = landed.claim_rows(spark, tables_dir).select("CLAIM_ID").distinct()
-    log = fetch_attempts(
-        ids, "CLAIM_ID", base_url, transport_factory or http_transport, attempts, timeout, partitions
-    )
-    tables.append_rows(log, log_table)
+    ``lookups`` are the settings of :func:`log_lookups`. The digest records are derived from the stored log, so the
+    requests are not sent again by later actions.
+    """
+    log_lookups(landed.claim_rows(spark, tables_dir), "CLAIM_ID", log_table, **lookups)
     return successful_lookups(tables.read_table(spark, log_table, schemas.LOOKUP_ATTEMPT_DDL))
