@@ -1,4 +1,4 @@
-"""Language of a text: sparse multinomial logistic regression on TF-IDF weights of byte n-grams.
+"""Language of a text: sparse multinomial logistic regression on TF-IDF weights of character n-grams.
 
 Trained by follow-the-regularised-leader with an elastic-net penalty, which leaves most weights at
 zero, and calibrated by a temperature. Once trained, the model is one table of logits per n-gram.
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,10 @@ BUCKETS = 1 << 16
 #: Texts of each language that the model is trained on, at most. Document frequencies count all.
 SAMPLE = 1500
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
-#: Letters in lower case, bytes of other alphabets as they are, all else as a blank.
-SYMBOLS = np.full(256, 32, np.uint8)
-SYMBOLS[65:91] = SYMBOLS[97:123] = np.arange(97, 123)
-SYMBOLS[128:] = np.arange(128, 256)
+#: By code point: letters in lower case, all else as a blank. Characters beyond this table stay as they are.
+LETTERS = np.array([ord(chr(k).lower()[0]) if chr(k).isalpha() else 32 for k in range(0x600)], np.uint32)
+#: Blanks after each text, so that its last n-grams hold nothing of the next text.
+PADDING = " " * (max(ORDERS) - 1)
 
 
 @dataclass
@@ -35,14 +36,29 @@ class LanguageModel:
     bias: np.ndarray
 
 
-def ngrams(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order, the bucket of the n-gram at each place; the last run over the end as blanks."""
-    symbols = np.pad(SYMBOLS[data], (0, 4), constant_values=32).astype(np.uint32)
-    code = np.zeros(len(data), np.uint32)
-    for k in range(max(ORDERS)):
-        code = (code << np.uint32(8)) | symbols[k : k + len(data)]
-        if k + 1 in ORDERS:
-            yield ((code + np.uint32(k)) * np.uint32(2654435769)) >> np.uint32(16)
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each character of UTF-8 texts, and the texts' offsets in characters."""
+    first = (data & 0xC0) != 0x80
+    if first.all():
+        return LETTERS[data], offsets
+    points = np.frombuffer(data.tobytes().decode(errors="replace").encode("utf-32-le"), np.uint32)
+    symbols = np.where(points < len(LETTERS), LETTERS[np.minimum(points, len(LETTERS) - 1)], points)
+    return symbols, np.minimum(np.r_[0, np.cumsum(first)][offsets], len(symbols))
+
+
+def gram_chunks(texts: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Rows [first, last) with the buckets of the n-grams that begin at each character, an array for each order, and
+    where each row's characters start and stop."""
+    whole = pc.fill_null(texts, "").cast(pa.large_string())
+    padded = pc.binary_join_element_wise(whole, pa.scalar("", whole.type), pa.scalar(PADDING, whole.type))
+    for first, last, data, offsets in byte_chunks(padded):
+        symbols, at = characters(data, offsets)
+        grams, code, length = [], np.zeros(len(symbols) - len(PADDING), np.uint32), len(symbols) - len(PADDING)
+        for k in range(max(ORDERS)):
+            code = code * np.uint32(16777619) + symbols[k : k + length]
+            if k + 1 in ORDERS:
+                grams.append(((code + np.uint32(k)) * np.uint32(2654435769)) >> np.uint32(16))
+        yield first, last, grams, at[:-1], at[1:] - len(PADDING)
 
 
 def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
@@ -50,9 +66,8 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         counts = np.zeros(BUCKETS + 1, np.int64)
-        for _, _, data, offsets in byte_chunks(batch["text"]):
-            grams = list(ngrams(data))
-            for a, b in zip(offsets[:-1], offsets[1:]):
+        for _, _, grams, starts, stops in gram_chunks(batch["text"]):
+            for a, b in zip(starts, stops):
                 seen = np.zeros(BUCKETS, bool)
                 for gram in grams:
                     seen[gram[a:b]] = True
@@ -76,7 +91,7 @@ def fit(texts: list[str], labels: np.ndarray, classes: int, idf: np.ndarray, epo
     """Weights per n-gram and class, and biases, divided by the best temperature for unseen texts."""
     rows = []
     for text in texts:
-        grams = np.concatenate(list(ngrams(np.frombuffer(text.encode()[:], np.uint8))))
+        grams = np.concatenate(next(gram_chunks(pa.array([text])))[2])
         found, counts = np.unique(grams, return_counts=True)
         rows.append((np.r_[found, BUCKETS], np.r_[counts * idf[found] / max(1, len(grams)), 1.0]))
     z, n = np.zeros((BUCKETS + 1, classes)), np.zeros((BUCKETS + 1, classes))
@@ -130,14 +145,13 @@ def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         model = shared.value
-        for first, last, data, offsets in byte_chunks(batch["text"]):
+        for first, last, grams, starts, stops in gram_chunks(batch["text"]):
             sums = np.zeros((last - first, len(model.languages)))
-            grams = list(ngrams(data))
-            for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+            for k, (a, b) in enumerate(zip(starts, stops)):
                 # Whole texts, in blocks that fit the processor's cache.
                 for at in range(a, b, 1 << 14):
                     sums[k] += sum(model.logits[gram[at : min(b, at + (1 << 14))]].sum(axis=0) for gram in grams)
-            chances = softmax(sums / np.maximum(1, len(ORDERS) * np.diff(offsets))[:, None] + model.bias)
+            chances = softmax(sums / np.maximum(1, len(ORDERS) * (stops - starts))[:, None] + model.bias)
             names = np.array(model.languages, object)[chances.argmax(axis=1)]
             yield {"doc_id": batch["doc_id"].slice(first, last - first), "lettered": batch["lettered"].slice(first, last - first), "lang_pred": names, "score": chances.max(axis=1)}
 

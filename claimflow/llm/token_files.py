@@ -147,6 +147,33 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return found.join(starts, ["part", "segment"]).select("doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_tokens(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
+    """(doc_id, position, token_id) of the tokens at ``places`` (doc_id, position from 0) in the files.
+
+    Each token is read from its codes directly; segments without one are not opened. Repeated places count once,
+    and places that no document has give no row. Where documents share a doc_id, each gives its own token.
+    """
+    segments = spark.read.parquet(path)
+    each = F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("nth", "document")
+    documents = segments.select("part", "segment", each).select(
+        "part", "segment", F.col("document.doc_ids").alias("doc_id"), F.col("document.sizes").alias("size"),
+        F.sum("document.sizes").over(Window.partitionBy("part", "segment").orderBy("nth")).alias("stop"),
+    )
+    wanted = documents.join(places.select("doc_id", "position").distinct(), "doc_id").where("position >= 0 AND position < size")
+    # Distinct places of a segment are at most its tokens.
+    place = F.struct("doc_id", "position", (F.col("stop") - F.col("size") + F.col("position")).alias("at"))
+    wanted = wanted.groupBy("part", "segment").agg(F.collect_list(place).alias("places"))
+
+    def work(batch: pa.RecordBatch) -> Iterator[dict]:
+        for k in range(len(batch)):
+            codes, found = Codes(batch["codes"][k].as_py()), batch["places"][k].values
+            ids = [codes[at] for at in found.field("at").to_pylist()]
+            yield {"doc_id": found.field("doc_id"), "position": found.field("position"), "token_id": ids}
+
+    opened = segments.select("part", "segment", "codes").join(wanted, ["part", "segment"]).select("codes", "places")
+    return map_batches(opened, work, "doc_id long, position long, token_id long")
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents written as token codes and read back."""
     path = run_dir(spark, "tokens")

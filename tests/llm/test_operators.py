@@ -169,6 +169,27 @@ def test_token_codes_read_any_id(spark, docs, nothing, tmp_path):
         assert (found[k].start, found[k].n_tokens, found[k].ids_crc32) == (at, len(ids), zlib.crc32(ids.tobytes()))
         at += len(ids)
 
+    ids = Tokenizer.from_file(path).encode(TEXTS[14], add_special_tokens=False).ids + [2]
+    places = [(14, k) for k in (0, 1, 700, len(ids) - 1, len(ids), -1, 700)] + [(0, 0), (99, 0), (None, 0)]
+    places = spark.createDataFrame(places, "doc_id long, position long")
+    tokens = sorted(map(tuple, token_files.read_tokens(spark, str(tmp_path / "tokens"), places).collect()))
+    assert tokens == [(0, 0, 2), *((14, k, ids[k]) for k in (0, 1, 700, len(ids) - 1))]
+
+
+def test_languages_of_one_alphabet_are_told_apart(spark):
+    """Made-up texts: the words of each language keep their own order of the same Cyrillic letters."""
+    chance = random.Random(8)
+    parts = {"x": ["абв", "где", "жзи", "клм"], "y": ["вба", "едг", "изж", "млк"]}
+    rows = [(k, " ".join("".join(chance.choices(parts[lang], k=2)) for _ in range(20)), lang) for k, lang in enumerate("xy" * 60)]
+    model = language.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = spark.createDataFrame([(1, "Абвгде"), (2, "едгвба"), (3, "漢字"), (4, "12 34")], "doc_id long, text string").repartition(1)
+    found = by_id(language.languages(short, model))
+    assert (found[1].lang_pred, found[2].lang_pred, found[4].lang_pred) == ("x", "y", "und")
+    assert found[3].lang_pred in ("x", "y")
+    # A text's result doesn't depend on its neighbours.
+    alone = by_id(language.languages(short.where("doc_id = 1"), model))
+    assert alone[1] == found[1]
+
 
 def test_quality_rules(docs, nothing):
     found = by_id(quality_rules.judged(docs))
