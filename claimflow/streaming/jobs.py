@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.functions.parsing import parse_long
 from claimflow.operators.latest import earliest_per_key
 from claimflow.operators.merge import insert_new_rows
 from claimflow.plans.digests import ingest_digests, successful_lookups
@@ -94,6 +95,64 @@ def stream_silver_load(
     return tables.read_table(spark, transaction_table, schemas.TRANSACTION_DDL)
 
 
+def stream_load_awaiting_contracts(
+    spark: SparkSession,
+    claims_dir: str,
+    contracts_dir: str,
+    digests: DataFrame,
+    folder: str,
+    patience: dt.timedelta = dt.timedelta(days=90),
+    files_per_batch: int = 8,
+) -> DataFrame:
+    """Store each claim line once, with its contract even if that lands up to ``patience`` after the claim.
+
+    Claims and contracts land in order of ``received_at``. A claim line waits until its contract has landed, or until
+    contracts land that would be too late for it. Lines that still wait when the landed files are used up are stored without
+    a contract, in a load of their own that the next run replaces. Tables and checkpoint are kept in ``folder``.
+
+    Each micro-batch writes its waiting lines beside those of the one before, so it can be repeated.
+    """
+    table, keys_table = f"{folder}/transactions", f"{folder}/contract_keys"
+    keys_ddl = "SOURCE_SYSTEM string, CONTRACT_ID bigint, landed timestamp"
+
+    def waiting_lines(batch_id: int) -> DataFrame:
+        ddl = schemas.RAW_CLAIM_DDL
+        return spark.read.schema(ddl).parquet(f"{folder}/waiting{batch_id % 2}") if batch_id >= 0 else spark.createDataFrame([], ddl)
+
+    def conform(lines: DataFrame, keys: DataFrame) -> DataFrame:
+        return conform_lines(landed.typed_claims(lines), keys, digests, F.current_timestamp(), spread_hot_keys=False)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(batch_id)
+        contracts = landed.typed_contracts(batch.where("is_contract")).groupBy("SOURCE_SYSTEM", "CONTRACT_ID")
+        tables.append_rows(contracts.agg(F.min("received_at").alias("landed")), keys_table, tag)
+        keys = tables.read_table(spark, keys_table, keys_ddl).groupBy("SOURCE_SYSTEM", "CONTRACT_ID").agg(F.min("landed").alias("landed"))
+        seen = tables.read_table(spark, keys_table, keys_ddl).agg(F.max("landed")).first()[0]
+
+        lines = batch.where("NOT is_contract").select(waiting_lines(-1).columns).union(waiting_lines(batch_id - 1))
+        typed = lines.withColumn("id", parse_long("CONTRACT_ID")).alias("c")
+        same = (F.col("c.CONTRACT_SOURCE_SYSTEM") == F.col("k.SOURCE_SYSTEM")) & (F.col("c.id") == F.col("k.CONTRACT_ID"))
+        until = F.col("c.received_at") + F.lit(patience)
+        found = F.coalesce(F.col("k.landed") <= until, F.lit(False))
+        given_up = F.coalesce(until < F.lit(seen), F.lit(False)) | F.col("c.id").isNull() | F.col("c.CONTRACT_SOURCE_SYSTEM").isNull()
+        judged = typed.join(keys.alias("k"), same, "left").select("c.*", found.alias("found"), (found | given_up).alias("ready"))
+        judged.where("NOT ready").select(lines.columns).write.mode("overwrite").parquet(f"{folder}/waiting{batch_id % 2}")
+        # Without its contract id a line matches no contract.
+        ready = judged.where("ready").withColumn("CONTRACT_ID", F.when(F.col("found"), F.col("CONTRACT_ID")))
+        tables.append_rows(conform(ready, keys), table, tag)
+        tables.append_rows(spark.range(batch_id, batch_id + 1), f"{folder}/batches", tag)
+
+    claims = read_landing(spark, claims_dir, schemas.RAW_CLAIM_DDL, files_per_batch).withColumn("is_contract", F.lit(False))
+    contracts = read_landing(spark, contracts_dir, schemas.RAW_CONTRACT_DDL, files_per_batch).withColumn("is_contract", F.lit(True))
+    _run(claims.unionByName(contracts, allowMissingColumns=True), handle, f"{folder}/checkpoint")
+    last = tables.read_table(spark, f"{folder}/batches", "id bigint").agg(F.max("id")).first()[0]
+    if last is not None:
+        nothing = spark.createDataFrame([], keys_ddl)
+        rest = conform(waiting_lines(last), nothing).withColumn(tables.LOAD, F.lit("waiting"))
+        tables.rewrite_loads(rest, table, ["waiting"])
+    return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
+
+
 def stream_first_seen_claims(spark: SparkSession, landing_dir: str, table: str, checkpoint: str) -> DataFrame:
     """Where and when each claim id was first seen; later sightings are dropped.
 
