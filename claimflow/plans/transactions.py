@@ -191,17 +191,34 @@ def silver_upsert_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return upsert_batch(batch, table)
 
 
+def first_inserts(rows: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+    """The transaction rows that enter the table if ``rows`` are merged insert-only in parts, one after another by ``order``.
+
+    A row enters when its key is not in ``stored`` and its part is the first one with that key; rows with a null
+    ``SOURCE_SYSTEM_ID`` never match and always enter. The rule is computed for all parts in one set-based pass (one join
+    with the stored keys and one aggregate per key), so the work does not grow with their number. The new rows are written
+    once and reread, as the rule passes over them more than once.
+    """
+    path = run_dir(rows.sparkSession, "new-rows")
+    rows = rows.withColumn("__order", F.col(order)).select(*schemas.TRANSACTION_COLUMNS, "__order")
+    insert_new_rows(rows, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS).write.parquet(path)
+    fresh = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    keyed = fresh.where(F.col("SOURCE_SYSTEM_ID").isNotNull())
+    first = keyed.groupBy("SOURCE_SYSTEM_ID", "CONTRACT_SOURCE_SYSTEM_ID").agg(F.min("__order").alias("__first"))
+    cond = (
+        (keyed["SOURCE_SYSTEM_ID"] == first["SOURCE_SYSTEM_ID"])
+        & keyed["CONTRACT_SOURCE_SYSTEM_ID"].eqNullSafe(first["CONTRACT_SOURCE_SYSTEM_ID"])
+        & (keyed["__order"] == first["__first"])
+    )
+    unkeyed = fresh.where(F.col("SOURCE_SYSTEM_ID").isNull())
+    return keyed.join(first, cond, "left_semi").unionByName(unkeyed).select(*schemas.TRANSACTION_COLUMNS)
+
+
 def replay_files(lines: DataFrame, contracts: DataFrame, digests: DataFrame, table: str) -> DataFrame:
     """Merge landed files into the table one after another, in order of landing time, then name.
 
     Each file is conformed with its landing time as load time, and a key inserted by an earlier
-    file blocks later rows with that key. Replaying file by file gives exactly this rule: a batch
-    row is inserted when its key is not stored already and its file is the first file producing
-    that key; rows with a null ``SOURCE_SYSTEM_ID`` never match and are always inserted. The
-    rule is computed for all files in one set-based pass (one join with the stored keys and one
-    aggregate per key) instead of one load job per file, so the work does not grow with the
-    number of files and no step waits for the previous one. The new rows are written once and
-    reread, as the rule passes over them more than once.
+    file blocks later rows with that key (see :func:`first_inserts`).
     """
     spark = lines.sparkSession
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("__file_time"))
@@ -210,22 +227,7 @@ def replay_files(lines: DataFrame, contracts: DataFrame, digests: DataFrame, tab
         ordered, contracts, digests, F.col("__file_time"), keep=["file_name", "__file_time"]
     ).withColumn("__file_order", F.struct("claim___file_time", "claim_file_name"))
     stored = tables.read_table(spark, table, schemas.TRANSACTION_DDL)
-    path = run_dir(spark, "replayed-rows")
-    insert_new_rows(batch, stored, schemas.TRANSACTION_MERGE_KEY, NULL_SAFE_KEYS).write.parquet(path)
-    fresh = spark.read.parquet(path)
-    keyed = fresh.where(F.col("SOURCE_SYSTEM_ID").isNotNull())
-    first_file = keyed.groupBy(
-        "SOURCE_SYSTEM_ID", "CONTRACT_SOURCE_SYSTEM_ID"
-    ).agg(F.min("__file_order").alias("__first_file"))
-    cond = (
-        (keyed["SOURCE_SYSTEM_ID"] == first_file["SOURCE_SYSTEM_ID"])
-        & keyed["CONTRACT_SOURCE_SYSTEM_ID"].eqNullSafe(first_file["CONTRACT_SOURCE_SYSTEM_ID"])
-        & (keyed["__file_order"] == first_file["__first_file"])
-    )
-    kept = keyed.join(first_file, cond, "left_semi")
-    unkeyed = fresh.where(F.col("SOURCE_SYSTEM_ID").isNull())
-    new = kept.unionByName(unkeyed).select(*schemas.TRANSACTION_COLUMNS)
-    tables.append_rows(new, table)
+    tables.append_rows(first_inserts(batch, stored, "__file_order"), table)
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 
 

@@ -1,23 +1,26 @@
 """Continuous loads over landed files.
 
-Landed files are read with Spark's file stream source, one file per micro-batch
-(``maxFilesPerTrigger=1``), oldest first, so each landing is processed as one micro-batch in
-landing order. Every sink is a ``foreachBatch`` merge into a stored table, where each micro-batch is a load with
+Landed files are read with Spark's file stream source, oldest first. A micro-batch takes as many waiting files as make up
+``BATCH_BYTES``, so a backlog costs time by its size and not by its number of files. Where the order of landings matters,
+the lines of one ``received_at`` value are one landing, and a job gives the same result as if each landing were a
+micro-batch of its own. A landing is one file.
+
+Every sink is a ``foreachBatch`` merge into a stored table, where each micro-batch is a load with
 its id as its name: together with the stream's checkpoint, a restart resumes after the last committed micro-batch, and
 one that is replayed after a crash replaces its own rows.
 
 ``hourly_claim_counts`` keeps its own watermark: rows whose event time is before the greatest
-event time of all earlier micro-batches minus the allowed delay are dropped. Spark's built-in
+event time of all earlier landings minus the allowed delay are dropped. Spark's built-in
 watermark drops late rows by the end of their window instead (and keeps the watermark per query
 progress), which would keep some rows this rule drops; so each micro-batch records its greatest
-event time in a small state table and the next one filters against it.
+event time in a small state table, which the landings of the next one are filtered against.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import schemas
@@ -25,7 +28,7 @@ from claimflow.functions.parsing import parse_long
 from claimflow.operators.latest import earliest_per_key
 from claimflow.operators.merge import insert_new_rows
 from claimflow.plans.digests import ingest_digests, successful_lookups
-from claimflow.plans.transactions import conform_lines, load_batch
+from claimflow.plans.transactions import conform_lines, first_inserts
 from claimflow.sources import landed, tables
 
 FIRST_SEEN_DDL = "CLAIM_ID string, file_name string, line_no int, received_at timestamp"
@@ -36,11 +39,15 @@ LOOKUP_DIGEST_DDL = (
 )
 
 
-def read_landing(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files landing in ``folder``, ``files_per_batch`` per micro-batch."""
+#: Bytes of landed files in a micro-batch: a few million claim lines.
+BATCH_BYTES = 64 << 20
+
+
+def read_landing(spark: SparkSession, folder: str, ddl: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the Parquet files landing in ``folder``, about ``batch_bytes`` (and one file at least) per micro-batch."""
     return (
         spark.readStream.schema(schemas.schema(ddl))
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(folder)
     )
 
@@ -62,7 +69,7 @@ def _batch_tag(batch_id: int) -> str:
 
 
 def stream_digest_ingest(spark: SparkSession, landing_dir: str, digest_table: str, checkpoint: str) -> DataFrame:
-    """Digest new claim ids of every landed file; each id enters the digest table once."""
+    """Digest new claim ids of all landed files; each id enters the digest table once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_digests(batch, digest_table, F.current_timestamp(), load=_batch_tag(batch_id))
@@ -79,17 +86,19 @@ def stream_silver_load(
     transaction_table: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Conform each landed file and merge it insert-only into the transaction table.
+    """Conform each landing and merge it insert-only into the transaction table, after the landings before it.
 
     ``contracts`` (typed) and ``digests`` are static tables read whole for every micro-batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One landing per micro-batch: hot keys are bounded by the batch, so they are not spread.
+        tag = _batch_tag(batch_id)
+        # Hot keys are bounded by the size of a micro-batch, so they are not spread.
         rows = conform_lines(
-            landed.typed_claims(batch), contracts, digests, F.current_timestamp(), spread_hot_keys=False
+            landed.typed_claims(batch), contracts, digests, F.current_timestamp(), keep=["received_at"], spread_hot_keys=False
         )
-        load_batch(rows, transaction_table, load=_batch_tag(batch_id))
+        stored = tables.read_table(spark, transaction_table, schemas.TRANSACTION_DDL, without=tag)
+        tables.append_rows(first_inserts(rows, stored, "claim_received_at"), transaction_table, tag)
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     return tables.read_table(spark, transaction_table, schemas.TRANSACTION_DDL)
@@ -102,7 +111,7 @@ def stream_load_awaiting_contracts(
     digests: DataFrame,
     folder: str,
     patience: dt.timedelta = dt.timedelta(days=90),
-    files_per_batch: int = 8,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Store each claim line once, with its contract even if that lands up to ``patience`` after the claim.
 
@@ -142,8 +151,8 @@ def stream_load_awaiting_contracts(
         tables.append_rows(conform(ready, keys), table, tag)
         tables.append_rows(spark.range(batch_id, batch_id + 1), f"{folder}/batches", tag)
 
-    claims = read_landing(spark, claims_dir, schemas.RAW_CLAIM_DDL, files_per_batch).withColumn("is_contract", F.lit(False))
-    contracts = read_landing(spark, contracts_dir, schemas.RAW_CONTRACT_DDL, files_per_batch).withColumn("is_contract", F.lit(True))
+    claims = read_landing(spark, claims_dir, schemas.RAW_CLAIM_DDL, batch_bytes).withColumn("is_contract", F.lit(False))
+    contracts = read_landing(spark, contracts_dir, schemas.RAW_CONTRACT_DDL, batch_bytes).withColumn("is_contract", F.lit(True))
     _run(claims.unionByName(contracts, allowMissingColumns=True), handle, f"{folder}/checkpoint")
     last = tables.read_table(spark, f"{folder}/batches", "id bigint").agg(F.max("id")).first()[0]
     if last is not None:
@@ -183,20 +192,24 @@ def stream_hourly_claim_counts(
     delay: dt.timedelta = dt.timedelta(hours=48),
     window: str = "1 hour",
 ) -> DataFrame:
-    """Claim lines per hour of creation, dropping lines older than the watermark."""
+    """Claim lines per hour of creation, dropping lines older than the watermark of their landing."""
     delay_micros = int(delay.total_seconds()) * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
-        timed = landed.typed_claims(batch).select(F.col("CREATION_DATE").alias("event_time")).where(
+        timed = landed.typed_claims(batch).select("received_at", F.col("CREATION_DATE").alias("event_time")).where(
             F.col("event_time").isNotNull()
         )
         earlier = tables.read_table(spark, watermark_table, WATERMARK_DDL).where(F.col("batch_id") < batch_id)
         # One value per micro-batch: the greatest event time seen before it (None at the start).
         latest = earlier.agg(F.unix_micros(F.max("max_event_time")).alias("m")).first()["m"]
-        kept = timed
-        if latest is not None:
-            kept = timed.where(F.unix_micros("event_time") >= F.lit(latest - delay_micros))
+        # One row per landing of the micro-batch: the greatest event time seen before that landing.
+        before = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+        landings = timed.groupBy("received_at").agg(F.max(F.unix_micros("event_time")).alias("newest"))
+        seen = F.greatest(F.max("newest").over(before), F.lit(latest).cast("bigint"))
+        kept = timed.join(landings.select("received_at", seen.alias("seen")), "received_at").where(
+            F.col("seen").isNull() | (F.unix_micros("event_time") >= F.col("seen") - delay_micros)
+        )
         counts = kept.groupBy(F.window("event_time", window).alias("w")).agg(
             F.count(F.lit(1)).alias("claim_lines")
         )
