@@ -41,3 +41,22 @@ def test_transactions_of_a_backlog_load_landing_by_landing(spark, scratch_dir, l
     rows = jobs.stream_silver_load(spark, folder, contracts, digests, f"{scratch_dir}/table", f"{scratch_dir}/progress")
     assert sorted(row.SOURCE_SYSTEM_ID or "" for row in rows.collect()) == ["", "", "1", "1", "2", "3"]
     assert loads(f"{scratch_dir}/table") == 1
+
+
+def test_late_lines_of_a_backlog_are_judged_by_their_landing(spark, scratch_dir, land):
+    folder = land(
+        [claim(1, "CL_1", "10.01.2024 05:10", 0), claim(2, "CL_2", "01.01.2024 05:10", 0)],
+        [claim(1, "CL_3", "08.01.2024 05:10", 1), claim(2, "CL_4", "08.01.2024 05:09", 1), claim(3, "CL_5", "12.01.2024 00:00", 1)],
+        [claim(1, "CL_6", "10.01.2024 00:00", 2), claim(2, "CL_7", "09.01.2024 23:59", 2)],
+    )
+    tables = [f"{scratch_dir}/{name}" for name in ("counts", "watermarks", "progress")]
+
+    def counted():
+        rows = jobs.stream_hourly_claim_counts(spark, folder, *tables).collect()
+        return sorted((row.window_start.strftime("%d %H"), row.claim_lines) for row in rows)
+
+    kept = [("01 05", 1), ("08 05", 1), ("10 00", 1), ("10 05", 1), ("12 00", 1)]
+    assert counted() == kept
+    assert loads(tables[0]) == 1
+    land([claim(1, "CL_8", "09.01.2024 23:59", 3), claim(2, "CL_9", "12.01.2024 00:30", 3)])
+    assert counted() == [*kept[:-1], ("12 00", 2)]
