@@ -60,3 +60,10 @@ def test_late_lines_of_a_backlog_are_judged_by_their_landing(spark, scratch_dir,
     assert loads(tables[0]) == 1
     land([claim(1, "CL_8", "09.01.2024 23:59", 3), claim(2, "CL_9", "12.01.2024 00:30", 3)])
     assert counted() == [*kept[:-1], ("12 00", 2)]
+
+
+def test_a_backlog_is_digested_at_once(spark, scratch_dir, land):
+    folder = land(*([claim(1, f"CL_{day // 2}", None, day)] for day in range(4)))
+    rows = jobs.stream_digest_ingest(spark, folder, f"{scratch_dir}/digests", f"{scratch_dir}/progress")
+    assert sorted(row.claim_id for row in rows.collect()) == ["CL_0", "CL_1"]
+    assert loads(f"{scratch_dir}/digests") == 1
