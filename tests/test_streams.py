@@ -67,3 +67,10 @@ def test_a_backlog_is_digested_at_once(spark, scratch_dir, land):
     rows = jobs.stream_digest_ingest(spark, folder, f"{scratch_dir}/digests", f"{scratch_dir}/progress")
     assert sorted(row.claim_id for row in rows.collect()) == ["CL_0", "CL_1"]
     assert loads(f"{scratch_dir}/digests") == 1
+
+
+def test_first_sightings_in_a_backlog(spark, scratch_dir, land):
+    folder = land(*([claim(1, f"CL_{day // 2}", None, day)] for day in range(4)))
+    rows = jobs.stream_first_seen_claims(spark, folder, f"{scratch_dir}/seen", f"{scratch_dir}/progress")
+    assert sorted((row.CLAIM_ID, row.file_name) for row in rows.collect()) == [("CL_0", "f0"), ("CL_1", "f2")]
+    assert loads(f"{scratch_dir}/seen") == 1
