@@ -74,3 +74,13 @@ def test_first_sightings_in_a_backlog(spark, scratch_dir, land):
     rows = jobs.stream_first_seen_claims(spark, folder, f"{scratch_dir}/seen", f"{scratch_dir}/progress")
     assert sorted((row.CLAIM_ID, row.file_name) for row in rows.collect()) == [("CL_0", "f0"), ("CL_1", "f2")]
     assert loads(f"{scratch_dir}/seen") == 1
+
+
+def test_responses_in_a_backlog(spark, scratch_dir, land):
+    names = schemas.schema(schemas.LOOKUP_ATTEMPT_DDL).names
+    some = {"claim_id": "CL_1", "url": "made-up", "http_status": 200, "requested_at": START, "elapsed_ms": 5}
+    attempts = [some | {"request_id": n, "attempt": n, "body": '{"Digest": "d%d"}' % n} for n in (1, 2, 3)]
+    folder = land(*([tuple(map(row.get, names))] for row in attempts), ddl=schemas.LOOKUP_ATTEMPT_DDL)
+    rows = jobs.stream_lookup_digests(spark, folder, f"{scratch_dir}/digests", f"{scratch_dir}/progress")
+    assert [(row.claim_id, row.digest) for row in rows.collect()] == [("CL_1", "d1")]
+    assert loads(f"{scratch_dir}/digests") == 1
