@@ -84,3 +84,12 @@ def test_responses_in_a_backlog(spark, scratch_dir, land):
     rows = jobs.stream_lookup_digests(spark, folder, f"{scratch_dir}/digests", f"{scratch_dir}/progress")
     assert [(row.claim_id, row.digest) for row in rows.collect()] == [("CL_1", "d1")]
     assert loads(f"{scratch_dir}/digests") == 1
+
+
+def test_claims_of_a_backlog_wait_together(spark, scratch_dir, land):
+    folder = land(*([claim(1, f"CL_{day}", None, day)] for day in range(10)))
+    spark.createDataFrame([], schemas.RAW_CONTRACT_DDL).write.parquet(f"{scratch_dir}/contracts")
+    digests = spark.createDataFrame([], schemas.DIGEST_DDL)
+    rows = jobs.stream_load_awaiting_contracts(spark, folder, f"{scratch_dir}/contracts", digests, f"{scratch_dir}/tables")
+    assert sorted(row.SOURCE_SYSTEM_ID for row in rows.collect()) == [str(day) for day in range(10)]
+    assert loads(f"{scratch_dir}/tables/batches") == 1
