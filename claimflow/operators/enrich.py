@@ -80,7 +80,7 @@ def _fetch_key(value: str, base_url: str, transport: Transport, attempts: int, t
     """One row per attempt, up to the first usable answer."""
     url, rows = f"{base_url}?value={form_encode(value)}", []
     for attempt in range(1, attempts + 1):
-        started = pd.Timestamp.now(tz="UTC")
+        started = time.time_ns() // 1000
         clock = time.monotonic()
         try:
             status, body, error = transport(url, timeout)
@@ -109,10 +109,11 @@ def _fetch_partition(
     with ThreadPoolExecutor(concurrent) as pool:
         for batch in batches:
             found = pool.map(lambda value: _fetch_key(value, base_url, transport, attempts, timeout), batch[key])
-            yield pd.DataFrame(
+            log = pd.DataFrame(
                 [row for rows in found for row in rows],
                 columns=["claim_id", "url", "attempt", "http_status", "body", "error", "requested_at", "elapsed_ms"],
             ).astype({"attempt": "int32", "http_status": "Int32", "elapsed_ms": "int32"})
+            yield log.assign(requested_at=pd.to_datetime(log["requested_at"], unit="us", utc=True))
 
 
 def fetch_attempts(
