@@ -265,3 +265,14 @@ def test_later_copies_keep_no_word_in_the_test_tables(spark):
         (later if row.text in seen else seen).add(row.doc_id if row.text in seen else row.text)
     found = by_id(sentence_spans.without_repeated_runs(docs))
     assert later and not [k for k in later if found[k].text.strip()]
+
+
+def test_toxicity_is_not_fitted_in_the_driver(spark, monkeypatch):
+    def train(texts, toxic):
+        return texts, toxic.tolist(), os.getpid()
+
+    monkeypatch.setattr(toxicity, "train", train)
+    docs = spark.createDataFrame([(n, f"text {n}", n % 2) for n in range(20)], "doc_id long, text string, label int")
+    texts, toxic, process = toxicity.train_on(docs, docs.select("doc_id", "label"))
+    assert texts == [f"text {n}" for n in range(20)] and toxic == [False, True] * 10
+    assert process != os.getpid()
