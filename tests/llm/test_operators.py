@@ -267,6 +267,18 @@ def test_later_copies_keep_no_word_in_the_test_tables(spark):
     assert later and not [k for k in later if found[k].text.strip()]
 
 
+def test_links_are_settled_when_each_leads_to_its_component(spark):
+    def left(*links):
+        rows = components.unsettled(spark.createDataFrame(links, "u long, v long"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        return sorted(row.id for row in rows.collect())
+
+    assert left((2, 1), (3, 1), (9, 7)) == []
+    assert left((3, 1), (3, 2)) == [3]
+    assert left((2, 1), (3, 2)) == [2]
+
+
 def test_toxicity_is_not_fitted_in_the_driver(spark, monkeypatch):
     def train(texts, toxic):
         return texts, toxic.tolist(), os.getpid()
