@@ -126,6 +126,18 @@ def digest_rows(ids: DataFrame, as_of) -> DataFrame:
     )
 
 
+def insert_digests(claims: DataFrame, table: str, as_of=DEFAULT_AS_OF, load: str | None = None) -> int:
+    """Add one digest row per new non-null claim id to the digest table at ``table``, and return their number.
+
+    See :func:`ingest_digests`, which reads the lines once more to count those without an id.
+    """
+    ids = claims.where(F.col("CLAIM_ID").isNotNull()).select(F.col("CLAIM_ID").alias("claim_id")).distinct()
+    stored = tables.read_table(claims.sparkSession, table, schemas.DIGEST_DDL, without=load)
+    stored = stored.select(F.col("claim_id").alias("__stored_id"))
+    new_ids = ids.join(stored, F.col("claim_id") == F.col("__stored_id"), "left_anti")
+    return tables.append_rows(digest_rows(new_ids, as_of), table, load, schemas.DIGEST_REQUIRED)
+
+
 class IngestReport(dict):
     """Counters of one ingest run: ``rejected_null_ids``, ``inserted``, ``failed_ids``."""
 
@@ -139,11 +151,7 @@ def ingest_digests(
     are counted as rejected and skipped. The write itself checks the new rows for nulls in the required columns
     and counts them; with nothing new, nothing is written. Running it again on the same input adds no row. ``load`` names a load that may be repeated, such as a micro-batch.
     """
-    spark = claims.sparkSession
-    ids = claims.where(F.col("CLAIM_ID").isNotNull()).select(F.col("CLAIM_ID").alias("claim_id")).distinct()
-    stored = tables.read_table(spark, table, schemas.DIGEST_DDL, without=load).select(F.col("claim_id").alias("__stored_id"))
-    new_ids = ids.join(stored, F.col("claim_id") == F.col("__stored_id"), "left_anti")
-    inserted = tables.append_rows(digest_rows(new_ids, as_of), table, load, schemas.DIGEST_REQUIRED)
+    inserted = insert_digests(claims, table, as_of, load)
     rejected = claims.where(F.col("CLAIM_ID").isNull()).count()
     return IngestReport(rejected_null_ids=rejected, inserted=inserted)
 

@@ -3,7 +3,7 @@
 Landed files are read with Spark's file stream source, oldest first. A micro-batch takes as many waiting files as make up
 ``BATCH_BYTES``, so a backlog costs time by its size and not by its number of files. Where the order of landings matters,
 the lines of one ``received_at`` value are one landing, and a job gives the same result as if each landing were a
-micro-batch of its own. A landing is one file.
+micro-batch of its own. A landing's lines stand in one file, which can hold several landings.
 
 Every sink is a ``foreachBatch`` merge into a stored table, where each micro-batch is a load with
 its id as its name: together with the stream's checkpoint, a restart resumes after the last committed micro-batch, and
@@ -27,7 +27,7 @@ from claimflow import schemas
 from claimflow.functions.parsing import parse_long
 from claimflow.operators.latest import earliest_per_key
 from claimflow.operators.merge import insert_new_rows
-from claimflow.plans.digests import ingest_digests, successful_lookups
+from claimflow.plans.digests import insert_digests, successful_lookups
 from claimflow.plans.transactions import conform_lines, first_inserts
 from claimflow.sources import landed, tables
 
@@ -72,7 +72,7 @@ def stream_digest_ingest(spark: SparkSession, landing_dir: str, digest_table: st
     """Digest new claim ids of all landed files; each id enters the digest table once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_digests(batch, digest_table, F.current_timestamp(), load=_batch_tag(batch_id))
+        insert_digests(batch, digest_table, F.current_timestamp(), load=_batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     return tables.read_table(spark, digest_table, schemas.DIGEST_DDL)
