@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -89,7 +89,10 @@ def claim_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     _features(claims, contracts).write.parquet(path)
     features = spark.read.parquet(path)
     train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    fitted = _pipeline().fit(train)
+    # Loaded again, the model has no training summary, which would take the session to the tasks.
+    model = run_dir(spark, "claim-type-model")
+    _pipeline().fit(train).write().save(model)
+    fitted = PipelineModel.load(model)
     scored = fitted.transform(features.where(F.col("label").isNull() | F.col("held_out")))
     p = vector_to_array("probability")[1]
     predictions = scored.select(
