@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import schemas
@@ -51,10 +51,15 @@ def conform_lines(
     several tasks (see :func:`claimflow.operators.matching.match_contracts`).
     """
     system_ts = as_of if not isinstance(as_of, (dt.datetime, str)) else timestamp_literal(as_of)
-    joined = match_contracts(
+    matched = match_contracts(
         claims, contracts.select("SOURCE_SYSTEM", "CONTRACT_ID"), spread_hot_keys=spread_hot_keys
     )
-    joined = joined.withColumn("NSE_ID", F.lit(None).cast("string")) if digests is None else attach_digests(joined, digests)
+    return conform_matched(matched, digests, system_ts, keep)
+
+
+def conform_matched(matched: DataFrame, digests: DataFrame | None, system_ts: Column, keep: list[str] = ()) -> DataFrame:
+    """Conformed rows of typed claim lines that carry their contract's id as ``MATCHED_CONTRACT_ID``, null if they have none."""
+    joined = matched.withColumn("NSE_ID", F.lit(None).cast("string")) if digests is None else attach_digests(matched, digests)
     return joined.select(
         F.lit(CONTRACT_SOURCE_LABEL).alias("CONTRACT_SOURCE_SYSTEM"),
         F.col("MATCHED_CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import schemas
@@ -28,7 +28,7 @@ from claimflow.functions.parsing import parse_long
 from claimflow.operators.latest import earliest_per_key
 from claimflow.operators.merge import insert_new_rows
 from claimflow.plans.digests import insert_digests, successful_lookups
-from claimflow.plans.transactions import conform_lines, first_inserts
+from claimflow.plans.transactions import conform_lines, conform_matched, first_inserts
 from claimflow.sources import landed, tables
 
 FIRST_SEEN_DDL = "CLAIM_ID string, file_name string, line_no int, received_at timestamp"
@@ -128,8 +128,10 @@ def stream_load_awaiting_contracts(
         ddl = schemas.RAW_CLAIM_DDL
         return spark.read.schema(ddl).parquet(f"{folder}/waiting{batch_id % 2}") if batch_id >= 0 else spark.createDataFrame([], ddl)
 
-    def conform(lines: DataFrame, keys: DataFrame) -> DataFrame:
-        return conform_lines(landed.typed_claims(lines), keys, digests, F.current_timestamp(), spread_hot_keys=False)
+    def conform(lines: DataFrame, found: Column) -> DataFrame:
+        """The lines' transactions. A line whose contract is ``found`` names it, so contracts aren't joined again."""
+        typed = landed.typed_claims(lines.withColumn("CONTRACT_ID", F.when(found, F.col("CONTRACT_ID"))))
+        return conform_matched(typed.withColumnRenamed("CONTRACT_ID", "MATCHED_CONTRACT_ID"), digests, F.current_timestamp())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
@@ -146,9 +148,7 @@ def stream_load_awaiting_contracts(
         given_up = F.coalesce(until < F.lit(seen), F.lit(False)) | F.col("c.id").isNull() | F.col("c.CONTRACT_SOURCE_SYSTEM").isNull()
         judged = typed.join(keys.alias("k"), same, "left").select("c.*", found.alias("found"), (found | given_up).alias("ready"))
         judged.where("NOT ready").select(lines.columns).write.mode("overwrite").parquet(f"{folder}/waiting{batch_id % 2}")
-        # Without its contract id a line matches no contract.
-        ready = judged.where("ready").withColumn("CONTRACT_ID", F.when(F.col("found"), F.col("CONTRACT_ID")))
-        tables.append_rows(conform(ready, keys), table, tag)
+        tables.append_rows(conform(judged.where("ready"), F.col("found")), table, tag)
         tables.append_rows(spark.range(batch_id, batch_id + 1), f"{folder}/batches", tag)
 
     claims = read_landing(spark, claims_dir, schemas.RAW_CLAIM_DDL, batch_bytes).withColumn("is_contract", F.lit(False))
@@ -156,8 +156,7 @@ def stream_load_awaiting_contracts(
     _run(claims.unionByName(contracts, allowMissingColumns=True), handle, f"{folder}/checkpoint")
     last = tables.read_table(spark, f"{folder}/batches", "id bigint").agg(F.max("id")).first()[0]
     if last is not None:
-        nothing = spark.createDataFrame([], keys_ddl)
-        rest = conform(waiting_lines(last), nothing).withColumn(tables.LOAD, F.lit("waiting"))
+        rest = conform(waiting_lines(last), F.lit(False)).withColumn(tables.LOAD, F.lit("waiting"))
         tables.rewrite_loads(rest, table, ["waiting"])
     return tables.read_table(spark, table, schemas.TRANSACTION_DDL)
 

@@ -93,3 +93,15 @@ def test_claims_of_a_backlog_wait_together(spark, scratch_dir, land):
     rows = jobs.stream_load_awaiting_contracts(spark, folder, f"{scratch_dir}/contracts", digests, f"{scratch_dir}/tables")
     assert sorted(row.SOURCE_SYSTEM_ID for row in rows.collect()) == [str(day) for day in range(10)]
     assert loads(f"{scratch_dir}/tables/batches") == 1
+
+
+def test_found_contracts_are_not_joined_again(spark, scratch_dir, land, monkeypatch):
+    monkeypatch.setattr(transactions, "match_contracts", None)
+    folder = land([claim(1, "CL_1", None, 0)[:5] + ("7",) + claim(1, "CL_1", None, 0)[6:], claim(2, "CL_2", None, 0)])
+    names = schemas.schema(schemas.RAW_CONTRACT_DDL).names
+    some = {"file_name": "k", "line_no": 1, "SOURCE_SYSTEM": "s", "CONTRACT_ID": " 07", "received_at": START}
+    contracts = [tuple(map((some | {"line_no": n}).get, names)) for n in (1, 2)]
+    spark.createDataFrame(contracts, schemas.RAW_CONTRACT_DDL).write.parquet(f"{scratch_dir}/contracts")
+    digests = spark.createDataFrame([], schemas.DIGEST_DDL)
+    rows = jobs.stream_load_awaiting_contracts(spark, folder, f"{scratch_dir}/contracts", digests, f"{scratch_dir}/tables")
+    assert sorted((row.SOURCE_SYSTEM_ID, row.CONTRACT_SOURCE_SYSTEM_ID) for row in rows.collect()) == [("1", 7), ("2", None)]
