@@ -196,9 +196,10 @@ def stream_hourly_claim_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
-        timed = landed.typed_claims(batch).select("received_at", F.col("CREATION_DATE").alias("event_time")).where(
-            F.col("event_time").isNotNull()
-        )
+        typed = landed.typed_claims(batch).select("received_at", F.col("CREATION_DATE").alias("event_time"))
+        # Lines of one landing and event time are judged alike. They are counted first, and kept for the three passes below.
+        counted = typed.groupBy("received_at", "event_time").count().persist()
+        timed = counted.where(F.col("event_time").isNotNull())
         earlier = tables.read_table(spark, watermark_table, WATERMARK_DDL).where(F.col("batch_id") < batch_id)
         # One value per micro-batch: the greatest event time seen before it (None at the start).
         latest = earlier.agg(F.unix_micros(F.max("max_event_time")).alias("m")).first()["m"]
@@ -210,7 +211,7 @@ def stream_hourly_claim_counts(
             F.col("seen").isNull() | (F.unix_micros("event_time") >= F.col("seen") - delay_micros)
         )
         counts = kept.groupBy(F.window("event_time", window).alias("w")).agg(
-            F.count(F.lit(1)).alias("claim_lines")
+            F.sum("count").alias("claim_lines")
         )
         tables.append_rows(
             timed.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("event_time").alias("max_event_time")),
@@ -224,6 +225,7 @@ def stream_hourly_claim_counts(
             counts_table,
             tag,
         )
+        counted.unpersist()
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
     stored = tables.read_table(spark, counts_table, HOURLY_DDL)

@@ -62,6 +62,24 @@ def test_late_lines_of_a_backlog_are_judged_by_their_landing(spark, scratch_dir,
     assert counted() == [*kept[:-1], ("12 00", 2)]
 
 
+def test_landed_times_are_parsed_once(spark, scratch_dir, land, monkeypatch):
+    folder = land([claim(n, f"CL_{n}", "10.01.2024 05:10", 0) for n in range(5)])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counting(batch):
+        @F.udf("timestamp")
+        def event_time(_):
+            parsed.add(1)
+            return START
+
+        return batch.select("received_at", event_time("CREATION_DATE").alias("CREATION_DATE"))
+
+    monkeypatch.setattr(jobs.landed, "typed_claims", counting)
+    tables = [f"{scratch_dir}/{name}" for name in ("counts", "watermarks", "progress")]
+    assert [row.claim_lines for row in jobs.stream_hourly_claim_counts(spark, folder, *tables).collect()] == [5]
+    assert parsed.value == 5
+
+
 def test_a_backlog_is_digested_at_once(spark, scratch_dir, land):
     folder = land(*([claim(1, f"CL_{day // 2}", None, day)] for day in range(4)))
     rows = jobs.stream_digest_ingest(spark, folder, f"{scratch_dir}/digests", f"{scratch_dir}/progress")
