@@ -176,10 +176,7 @@ def stream_first_seen_claims(spark: SparkSession, landing_dir: str, table: str,
         tables.append_rows(insert_new_rows(first, stored, ["CLAIM_ID"]), table, _batch_tag(batch_id))
 
     _run(read_landing(spark, landing_dir, schemas.RAW_CLAIM_DDL), handle, checkpoint)
-    # A file landing with an earlier time than one already read would leave a later sighting;
-    # the final read keeps the earliest row per id either way.
-    stored = tables.read_table(spark, table, FIRST_SEEN_DDL)
-    return earliest_per_key(stored, ["CLAIM_ID"], ["received_at", "file_name", "line_no"])
+    return tables.read_table(spark, table, FIRST_SEEN_DDL)
 
 
 def stream_hourly_claim_counts(

@@ -94,6 +94,14 @@ def test_first_sightings_in_a_backlog(spark, scratch_dir, land):
     assert loads(f"{scratch_dir}/seen") == 1
 
 
+def test_first_sightings_are_read_as_stored(spark, scratch_dir, land):
+    tables = [f"{scratch_dir}/{name}" for name in ("seen", "progress")]
+    jobs.stream_first_seen_claims(spark, land([claim(1, "CL_1", None, 0), claim(2, "CL_1", None, 0)]), *tables)
+    rows = jobs.stream_first_seen_claims(spark, land([claim(1, "CL_1", None, 1), claim(2, "CL_2", None, 1)]), *tables)
+    assert sorted((row.CLAIM_ID, row.file_name, row.line_no) for row in rows.collect()) == [("CL_1", "f0", 1), ("CL_2", "f1", 2)]
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_responses_in_a_backlog(spark, scratch_dir, land):
     names = schemas.schema(schemas.LOOKUP_ATTEMPT_DDL).names
     some = {"claim_id": "CL_1", "url": "made-up", "http_status": 200, "requested_at": START, "elapsed_ms": 5}
