@@ -27,7 +27,9 @@ def parse_body(body: str | Column) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     # As the only element of an array: text after the object then breaks the array or adds to it.
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), BODY_DDL, {"allowSingleQuotes": "false"})
-    return F.when(F.json_object_keys(body).isNotNull() & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+    # The lambda names the parsed array, so that it is parsed once for both its size and its element.
+    only = F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), F.lit(0))
+    return F.when(F.json_object_keys(body).isNotNull(), only)
 
 
 def is_success(status: str | Column = "http_status", parsed: Column | None = None) -> Column:

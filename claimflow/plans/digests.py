@@ -190,17 +190,17 @@ def successful_lookups(attempts: DataFrame) -> DataFrame:
     The successful attempt with the smallest attempt number, then request id, is used; its body
     fields are kept as sent. ``stored_timestamp`` is the request time plus the elapsed time.
     """
-    parsed = attempts.where(F.col("claim_id").isNotNull()).select(
+    # Exploding a single element keeps Spark from parsing a body once more in the filter below.
+    parsed = attempts.where(F.col("claim_id").isNotNull() & (F.col("http_status") == 200)).select(
         "claim_id",
         "attempt",
         "request_id",
-        "http_status",
-        parse_body("body").alias("__body"),
+        F.explode(F.array(parse_body("body"))).alias("__body"),
         F.timestamp_micros(
             F.unix_micros("requested_at") + F.col("elapsed_ms").cast("bigint") * 1000
         ).alias("__received"),
     )
-    ok = parsed.where((F.col("http_status") == 200) & F.col("__body.Digest").isNotNull())
+    ok = parsed.where(F.col("__body.Digest").isNotNull())
     first = ok.groupBy("claim_id").agg(
         F.min(F.struct("attempt", "request_id", "__body", "__received")).alias("__first")
     )

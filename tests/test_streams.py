@@ -4,8 +4,11 @@ import datetime as dt
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.plans import digests as digest_plans
+from claimflow.plans import transactions
 from claimflow.sources import landed
 from claimflow.streaming import jobs
 
@@ -112,6 +115,11 @@ def test_responses_in_a_backlog(spark, scratch_dir, land):
     assert loads(f"{scratch_dir}/digests") == 1
 
 
+def test_response_bodies_are_parsed_once(spark):
+    records = digest_plans.successful_lookups(spark.createDataFrame([], schemas.LOOKUP_ATTEMPT_DDL))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_claims_of_a_backlog_wait_together(spark, scratch_dir, land):
     folder = land(*([claim(1, f"CL_{day}", None, day)] for day in range(10)))
     spark.createDataFrame([], schemas.RAW_CONTRACT_DDL).write.parquet(f"{scratch_dir}/contracts")
